@@ -7,10 +7,11 @@ instant of the dashboard; callers pass their own.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salestrends.operators import aggregates, leaderboards, periods, star
 from salestrends.operators.aggregates import day_facts
-from salestrends.session import use_utc
+from salestrends.session import new_run_dir, use_utc
 from salestrends.sources.tables import Tables
 
 EXAMPLE_DAY = "2025-06-15"
@@ -122,3 +123,17 @@ def top_artists_units_range_job(
 def leaderboard_rank_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return leaderboards.leaderboard_rank(t.sale, t.releases, t.artists)
+
+
+def persist_hourly_rollup(sale: DataFrame, path: str) -> None:
+    """Write the shared hourly rollup, partitioned by UTC day, for later jobs."""
+    rollup = aggregates.hourly_sales_rollup(sale).withColumn("sale_day", F.to_date("hour_start"))
+    rollup.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("sale_day").parquet(path)
+
+
+def hourly_sales_rollup_job(spark: SparkSession, tables_dir: str, rollup_dir: str | None = None) -> DataFrame:
+    """Build and persist the hourly rollup, then serve it from storage."""
+    t = _tables(spark, tables_dir)
+    path = rollup_dir or f"{new_run_dir(spark, 'hourly_sales_rollup')}/rollup"
+    persist_hourly_rollup(t.sale, path)
+    return spark.read.parquet(path).select("hour_start", "release_id", "country_id", "units", "revenue", "on_the_hour")
