@@ -22,14 +22,22 @@ def parsed_feed(t: Tables) -> DataFrame:
     return feed_source.parse_feed(t.feed_snapshots)
 
 
-def backfilled_sales(t: Tables) -> DataFrame:
-    ok = feed_source.ok_files(parsed_feed(t))
-    kept = feed.album_track_filter(feed.feed_first_item(ok))
+def backfilled_from(parsed: DataFrame) -> DataFrame:
+    kept = feed.album_track_filter(feed.feed_first_item(feed_source.ok_files(parsed)))
     return feed.album_title_backfill(feed.sale_projection(kept))
 
 
+def backfilled_sales(t: Tables) -> DataFrame:
+    return backfilled_from(parsed_feed(t))
+
+
+def clean_sales_from(parsed: DataFrame, release_pages: DataFrame, places: DataFrame) -> DataFrame:
+    """Clean sales of parsed feed files, enriched from the crawled pages."""
+    return feed.clean_sales(backfilled_from(parsed), pages.page_attributes(release_pages, places))
+
+
 def clean_sales_of(t: Tables) -> DataFrame:
-    return feed.clean_sales(backfilled_sales(t), pages.page_attributes(t.release_pages, t.places))
+    return clean_sales_from(parsed_feed(t), t.release_pages, t.places)
 
 
 def feed_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Raw inputs and warehouse tables as landed in a table folder.
@@ -37,3 +39,20 @@ class Tables:
         if name not in self._cache:
             self._cache[name] = read_table(self._spark, self._dir, name)
         return self._cache[name]
+
+
+def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read a table of the folder as a stream of Parquet files.
+
+    A table stored as a directory (``<dir>/<name>/``) streams its files as
+    they arrive; a table stored as the single file ``<name>.parquet`` is read
+    through a file-name filter on the folder.
+    """
+    base = tables_dir.rstrip("/")
+    schema = read_table(spark, base, name).schema
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if os.path.isdir(f"{base}/{name}"):
+        return reader.parquet(f"{base}/{name}")
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
