@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salestrends.functions.dates import epoch_to_timestamp
+from salestrends.functions.dates import epoch_to_timestamp, parse_dmy
 from salestrends.functions.money import cents
 from salestrends.functions.text import normalize_url
 
@@ -122,3 +122,8 @@ def enrich_with_pages(sales: DataFrame, page_attrs: DataFrame) -> DataFrame:
         .join(attrs, "full_url", "left")
         .withColumn("genres", F.coalesce(F.col("genres"), F.array().cast("array<string>")))
     )
+
+
+def parse_dmy_texts(texts: DataFrame) -> DataFrame:
+    """``(text, parsed)`` for each distinct text: a ``DD-MM-YYYY`` date or null."""
+    return texts.select("text").distinct().select("text", parse_dmy(F.col("text")).alias("parsed"))
