@@ -22,12 +22,13 @@ def genre_title_case(tag: Column) -> Column:
     starts after any non-letter, not only after white space.
     """
     runs = F.regexp_extract_all(tag, F.lit(_LETTER_RUNS), 1)
-    cased = F.transform(
-        runs,
-        lambda r: F.when(
-            r.rlike(r"^\p{L}"), F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30)))
-        ).otherwise(r),
-    )
+    def title(run: Column) -> Column:
+        # Upper-casing one letter may give several (German sharp s gives "SS");
+        # keep the first as the capital and lower-case the rest, as title case does.
+        head = F.upper(F.substring(run, 1, 1))
+        return F.concat(F.substring(head, 1, 1), F.lower(F.substring(head, 2, 8)), F.lower(F.substring(run, 2, 1 << 30)))
+
+    cased = F.transform(runs, lambda r: F.when(r.rlike(r"^\p{L}"), title(r)).otherwise(r))
     return F.when(tag.isNotNull(), F.array_join(cased, ""))
 
 
