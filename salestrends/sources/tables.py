@@ -49,10 +49,11 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_
     through a file-name filter on the folder.
     """
     base = tables_dir.rstrip("/")
-    schema = read_table(spark, base, name).schema
+    as_folder = os.path.isdir(f"{base}/{name}")
+    schema = (spark.read.parquet(f"{base}/{name}") if as_folder else read_table(spark, base, name)).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isdir(f"{base}/{name}"):
+    if as_folder:
         return reader.parquet(f"{base}/{name}")
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
