@@ -1,4 +1,10 @@
-"""Money columns: prices become exact cents before any sum."""
+"""Money columns: prices become exact cents before any sum.
+
+Inside aggregations money travels as whole cents in a ``BIGINT``: sums of
+longs run in generated code, whereas wide decimals fall back to
+arbitrary-precision arithmetic.  Results are turned into ``DECIMAL(38,2)``
+amounts at the end.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +15,10 @@ CENTS = "decimal(18,2)"
 TOTAL = "decimal(38,2)"
 
 
+def _col(c: Column | str) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
 def cents(price: Column | str) -> Column:
     """A double price rounded half-up to cents as ``DECIMAL(18,2)``.
 
@@ -16,14 +26,22 @@ def cents(price: Column | str) -> Column:
     2.68.  Summing cents instead of doubles makes totals and rankings
     independent of partitioning and summation order.
     """
-    col = F.col(price) if isinstance(price, str) else price
-    return col.cast(CENTS)
+    return _col(price).cast(CENTS)
+
+
+def price_cents(price: Column | str) -> Column:
+    """A double price as whole cents (``BIGINT``), rounded half-up."""
+    return (cents(price) * F.lit(100)).cast("bigint")
+
+
+def amount(cents_col: Column | str) -> Column:
+    """Whole cents back to an amount ``DECIMAL(38,2)``."""
+    return (_col(cents_col).cast("decimal(38,0)") / F.lit(100)).cast(TOTAL)
 
 
-def total(amount: Column | str) -> Column:
-    """Widen a decimal sum to the report type ``DECIMAL(38,2)``."""
-    col = F.col(amount) if isinstance(amount, str) else amount
-    return col.cast(TOTAL)
+def total(value: Column | str) -> Column:
+    """Widen a decimal to the report type ``DECIMAL(38,2)``."""
+    return _col(value).cast(TOTAL)
 
 
 def zero_total() -> Column:

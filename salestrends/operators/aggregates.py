@@ -1,6 +1,6 @@
 """Sale aggregates: calendar fields, day and hour series, the hourly rollup.
 
-Every sum is over cents (``DECIMAL``), and every aggregate is a partial plus
+Every sum is over whole cents (``BIGINT``), and every aggregate is a partial plus
 final hash aggregate, so a hot release or country is combined map-side
 before anything is shuffled.
 """
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salestrends.functions.money import cents, total, zero_total
+from salestrends.functions.money import amount, price_cents, zero_total
 from salestrends.operators.star import RELEASE_TYPES
 
 
@@ -40,31 +40,38 @@ def hourly_sales_rollup(sale: DataFrame) -> DataFrame:
     """
     hour_start = F.date_trunc("hour", F.col("sale_date"))
     return (
-        sale.select(hour_start.alias("hour_start"), "release_id", "country_id", "sale_date", cents("sale_price").alias("price"))
+        sale.select(hour_start.alias("hour_start"), "release_id", "country_id", "sale_date", price_cents("sale_price").alias("price"))
         .groupBy("hour_start", "release_id", "country_id")
         .agg(
             F.count(F.lit(1)).alias("units"),
-            total(F.sum("price")).alias("revenue"),
+            F.sum("price").alias("cents"),
             F.count_if(F.col("sale_date") == F.col("hour_start")).alias("on_the_hour"),
         )
     )
 
 
+def rollup_amounts(rollup: DataFrame) -> DataFrame:
+    """The rollup with revenue as an amount, for publishing."""
+    return rollup.select(
+        "hour_start", "release_id", "country_id", "units", amount("cents").alias("revenue"), "on_the_hour"
+    )
+
+
 def day_facts(sale: DataFrame, *keys: str) -> DataFrame:
-    """Units and revenue by ``sale_day`` and the given keys, straight from sales."""
+    """Units and cents by ``sale_day`` and the given keys, straight from sales."""
     return (
-        sale.select(sale_day().alias("sale_day"), *keys, cents("sale_price").alias("price"))
+        sale.select(sale_day().alias("sale_day"), *keys, price_cents("sale_price").alias("price"))
         .groupBy("sale_day", *keys)
-        .agg(F.count(F.lit(1)).alias("units"), total(F.sum("price")).alias("revenue"))
+        .agg(F.count(F.lit(1)).alias("units"), F.sum("price").alias("cents"))
     )
 
 
 def day_facts_from_rollup(rollup: DataFrame, *keys: str) -> DataFrame:
     """The same as :func:`day_facts`, re-aggregated from the hourly rollup."""
     return (
-        rollup.select(sale_day("hour_start").alias("sale_day"), *keys, "units", "revenue")
+        rollup.select(sale_day("hour_start").alias("sale_day"), *keys, "units", "cents")
         .groupBy("sale_day", *keys)
-        .agg(F.sum("units").alias("units"), total(F.sum("revenue")).alias("revenue"))
+        .agg(F.sum("units").alias("units"), F.sum("cents").alias("cents"))
     )
 
 
@@ -77,17 +84,17 @@ def day_spine(day_rows: DataFrame, day_col: str = "sale_day") -> DataFrame:
 def daily_totals(day_totals: DataFrame) -> DataFrame:
     """Transactions and revenue for every day between the first and last sale day.
 
-    ``day_totals`` is ``(sale_day, units, revenue)`` for days with sales;
+    ``day_totals`` is ``(sale_day, units, cents)`` for days with sales;
     empty days get 0 and 0.00.
     """
-    per_day = day_totals.select("sale_day", "units", "revenue")
+    per_day = day_totals.select("sale_day", "units", "cents")
     return (
         day_spine(per_day)
         .join(per_day, "sale_day", "left")
         .select(
             "sale_day",
             F.coalesce("units", F.lit(0)).cast("bigint").alias("transactions"),
-            F.coalesce(F.col("revenue"), zero_total()).alias("revenue"),
+            F.coalesce(amount("cents"), zero_total()).alias("revenue"),
         )
     )
 
@@ -95,17 +102,17 @@ def daily_totals(day_totals: DataFrame) -> DataFrame:
 def revenue_by_hour(sale: DataFrame) -> DataFrame:
     """Revenue by (sale_day, hour of day); hours without sales are absent."""
     return (
-        sale.select(sale_day().alias("sale_day"), F.hour("sale_date").alias("hour"), cents("sale_price").alias("price"))
+        sale.select(sale_day().alias("sale_day"), F.hour("sale_date").alias("hour"), price_cents("sale_price").alias("price"))
         .groupBy("sale_day", "hour")
-        .agg(total(F.sum("price")).alias("revenue"))
+        .agg(amount(F.sum("price")).alias("revenue"))
     )
 
 
 def revenue_by_hour_from_rollup(rollup: DataFrame) -> DataFrame:
     return (
-        rollup.select(sale_day("hour_start").alias("sale_day"), F.hour("hour_start").alias("hour"), "revenue")
+        rollup.select(sale_day("hour_start").alias("sale_day"), F.hour("hour_start").alias("hour"), "cents")
         .groupBy("sale_day", "hour")
-        .agg(total(F.sum("revenue")).alias("revenue"))
+        .agg(amount(F.sum("cents")).alias("revenue"))
     )
 
 

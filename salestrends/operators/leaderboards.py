@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salestrends.functions.money import cents, total
+from salestrends.functions.money import amount, price_cents
 from salestrends.operators.aggregates import day_facts
 from salestrends.operators.periods import in_range
 from salestrends.operators.star import release_artists, release_genre_names
@@ -32,13 +32,16 @@ def rank_by(scored: DataFrame, by: list[str], metric: str, k: int | None, name:
 
 
 def _board(named: DataFrame, by: list[str], metric: str, k: int | None) -> DataFrame:
-    agg = F.sum(metric)
-    scored = named.groupBy(*by, "name").agg((total(agg) if metric == "revenue" else agg.cast("bigint")).alias(metric))
+    """Sum the metric per name and rank; revenue is ranked on whole cents."""
+    if metric == "revenue":
+        scored = named.groupBy(*by, "name").agg(F.sum("cents").alias("cents"))
+        return rank_by(scored, by, "cents", k).withColumn("revenue", amount("cents"))
+    scored = named.groupBy(*by, "name").agg(F.sum(metric).cast("bigint").alias(metric))
     return rank_by(scored, by, metric, k)
 
 
-# Name attachers: turn (period..., release_id | country_id, units, revenue)
-# facts into (period..., name, units, revenue).
+# Name attachers: turn (period..., release_id | country_id, units, cents)
+# facts into (period..., name, units, cents).
 
 
 def genre_named(facts: DataFrame, release_genres: DataFrame, genres: DataFrame) -> DataFrame:
@@ -102,9 +105,9 @@ def leaderboard_rank(sale, releases, artists):
 def _range_facts(sale: DataFrame, start, end, key: str) -> DataFrame:
     return (
         sale.where(in_range(F.col("sale_date"), start, end))
-        .select(key, cents("sale_price").alias("price"))
+        .select(key, price_cents("sale_price").alias("price"))
         .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("units"), total(F.sum("price")).alias("revenue"))
+        .agg(F.count(F.lit(1)).alias("units"), F.sum("price").alias("cents"))
     )
 
 

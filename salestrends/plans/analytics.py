@@ -136,4 +136,4 @@ def hourly_sales_rollup_job(spark: SparkSession, tables_dir: str, rollup_dir: st
     t = _tables(spark, tables_dir)
     path = rollup_dir or f"{new_run_dir(spark, 'hourly_sales_rollup')}/rollup"
     persist_hourly_rollup(t.sale, path)
-    return spark.read.parquet(path).select("hour_start", "release_id", "country_id", "units", "revenue", "on_the_hour")
+    return aggregates.rollup_amounts(spark.read.parquet(path))
