@@ -26,7 +26,8 @@ def parse_feed(snapshots: DataFrame) -> DataFrame:
     df = snapshots.select("file_name", "landed_at", payload, parsed.alias("_p"))
     data = F.col("_p.feed_data")
     is_blank = payload.rlike(r"^\s*$")
-    corrupt = F.col("_p").isNull() | F.col(f"_p.{CORRUPT_FIELD}").isNotNull() | data.isNull()
+    # Not a JSON object at all; an object without feed_data has no events.
+    corrupt = F.col("_p").isNull() | F.col(f"_p.{CORRUPT_FIELD}").isNotNull()
     events = data["events"]
     reason = (
         F.when(payload.isNull(), F.lit("null"))
