@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import os
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Raw inputs and warehouse tables as landed in a table folder.
@@ -46,11 +45,16 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_
 
     A table stored as a directory (``<dir>/<name>/``) streams its files as
     they arrive; a table stored as the single file ``<name>.parquet`` is read
-    through a file-name filter on the folder.
+    through a file-name filter on the folder.  Paths go through Spark's file
+    system layer, so any storage Spark can read works.
     """
     base = tables_dir.rstrip("/")
-    as_folder = os.path.isdir(f"{base}/{name}")
-    schema = (spark.read.parquet(f"{base}/{name}") if as_folder else read_table(spark, base, name)).schema
+    try:
+        schema = spark.read.parquet(f"{base}/{name}").schema
+        as_folder = True
+    except AnalysisException:
+        schema = read_table(spark, base, name).schema
+        as_folder = False
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
