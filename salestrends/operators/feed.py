@@ -93,7 +93,12 @@ def clean_sales(backfilled: DataFrame, page_attrs: DataFrame) -> DataFrame:
     ``page_attrs`` is ``(url, genres, release_date)`` keyed by absolute URL
     (see :func:`salestrends.operators.pages.page_attributes`).
     """
-    return enrich_with_pages(backfilled, page_attrs).where(F.col("release_date").isNotNull()).select(
+    return clean_enriched(enrich_with_pages(backfilled, page_attrs))
+
+
+def clean_enriched(enriched: DataFrame) -> DataFrame:
+    """Drop undated sales of :func:`enrich_with_pages` output and shape the record."""
+    return enriched.where(F.col("release_date").isNotNull()).select(
         "file_name",
         "event_index",
         release_type_decode(F.col("release_type")).alias("release_type"),

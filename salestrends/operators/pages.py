@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from salestrends.functions.dates import parse_written_date, released_text
 from salestrends.functions.html import comment_item_id, meta_description, tag_texts
 from salestrends.functions.text import genre_title_case
+from salestrends.sources.tables import spread
 
 
 def fetched_pages(release_pages: DataFrame) -> DataFrame:
-    """Successful fetches (status 200)."""
-    return release_pages.where(F.col("status") == 200)
+    """Successful fetches (status 200), spread over the cores for extraction."""
+    return spread(release_pages.where(F.col("status") == 200))
 
 
 def page_genre_tags(release_pages: DataFrame) -> DataFrame:

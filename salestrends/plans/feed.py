@@ -131,13 +131,14 @@ def page_enrichment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enriched.select("file_name", "event_index", "full_url", "genres", "release_date")
 
 
-def drop_counts(parsed: DataFrame, release_pages: DataFrame, places: DataFrame) -> DataFrame:
+def drop_counts(parsed: DataFrame, enriched: DataFrame) -> DataFrame:
     """Events lost on the way to clean sales, by reason: ``(reason, events)``.
 
     Reasons: ``no_items`` (an event of a usable file without items),
     ``not_album_or_track`` (first item of another type) and
-    ``no_release_date`` (no page, or no date on it).  Rejected files are
-    counted separately by :func:`salestrends.sources.feed.rejected_files`.
+    ``no_release_date`` (no page, or no date on it).  ``enriched`` is the
+    page-enriched album/track sales.  Rejected files are counted separately
+    by :func:`salestrends.sources.feed.rejected_files`.
     """
     events = feed.feed_events(feed_source.ok_files(parsed))
     no_items = events.where(F.coalesce(F.size("event.items"), F.lit(0)) <= 0).select(F.lit("no_items").alias("reason"))
@@ -145,19 +146,27 @@ def drop_counts(parsed: DataFrame, release_pages: DataFrame, places: DataFrame)
     other = first.where(~F.coalesce(F.col("item_type").isin(*feed.SOLD_TYPES), F.lit(False))).select(
         F.lit("not_album_or_track").alias("reason")
     )
-    enriched = feed.enrich_with_pages(backfilled_from(parsed), pages.page_attributes(release_pages, places))
     undated = enriched.where(F.col("release_date").isNull()).select(F.lit("no_release_date").alias("reason"))
     return no_items.unionByName(other).unionByName(undated).groupBy("reason").agg(F.count(F.lit(1)).alias("events"))
 
 
+def clean_sales_counted(parsed: DataFrame, release_pages: DataFrame, places: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(clean sales, drop counts)`` from one pass over the feed and the pages.
+
+    The parsed feed and the page-enriched sales are checkpointed, so the
+    counts do not parse the feed or read the pages a second time.
+    """
+    parsed = parsed.checkpoint()
+    enriched = feed.enrich_with_pages(backfilled_from(parsed), pages.page_attributes(release_pages, places)).checkpoint()
+    return feed.clean_enriched(enriched), drop_counts(parsed, enriched)
+
+
 def clean_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean sales; the counts of dropped events are written next to the run."""
     t = _tables(spark, tables_dir)
-    parsed = parsed_feed(t)
-    drop_counts(parsed, t.release_pages, t.places).write.mode("overwrite").parquet(
-        f"{new_run_dir(spark, 'clean_sales')}/dropped"
-    )
-    return clean_sales_from(parsed, t.release_pages, t.places)
+    clean, dropped = clean_sales_counted(parsed_feed(t), t.release_pages, t.places)
+    dropped.write.mode("overwrite").parquet(f"{new_run_dir(spark, 'clean_sales')}/dropped")
+    return clean
 
 
 def freshest_items_of(t: Tables) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salestrends.schemas import CORRUPT_FIELD, FEED_PAYLOAD
+from salestrends.sources.tables import spread
 
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
 
@@ -23,7 +24,7 @@ def parse_feed(snapshots: DataFrame) -> DataFrame:
     """
     payload = F.col("payload")
     parsed = F.from_json(payload, FEED_PAYLOAD, _JSON_OPTIONS)
-    df = snapshots.select("file_name", "landed_at", payload, parsed.alias("_p"))
+    df = spread(snapshots).select("file_name", "landed_at", payload, parsed.alias("_p"))
     data = F.col("_p.feed_data")
     is_blank = payload.rlike(r"^\s*$")
     # Not a JSON object at all; an object without feed_data has no events.
