@@ -137,3 +137,12 @@ def hourly_sales_rollup_job(spark: SparkSession, tables_dir: str, rollup_dir: st
     path = rollup_dir or f"{new_run_dir(spark, 'hourly_sales_rollup')}/rollup"
     persist_hourly_rollup(t.sale, path)
     return aggregates.rollup_amounts(spark.read.parquet(path))
+
+
+def units_by_hour_range_job(
+    spark: SparkSession, tables_dir: str, start=EXAMPLE_RANGE[0], end=EXAMPLE_RANGE[1]
+) -> DataFrame:
+    """Sales per clock hour within ``[start 00:00, end + 1 day 00:00)``: the
+    dashboard's sales-over-time series for a chosen date range."""
+    t = _tables(spark, tables_dir)
+    return aggregates.units_by_hour(t.sale.where(periods.in_range(F.col("sale_date"), start, end)))
