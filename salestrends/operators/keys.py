@@ -31,8 +31,11 @@ def assign_ids(rows: DataFrame, order: list[str], id_col: str, existing: DataFra
     sizes = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a cumulative sum over this tiny table is cheap.
     offsets = sizes.select("_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_offset"))
+    # Frozen as well: the start is read from ``existing``, which the caller
+    # is about to extend with these very rows.
     return (
         numbered.join(F.broadcast(offsets), "_pid")
         .withColumn(id_col, (start + F.col("_offset") + F.col("_local") - 1).cast("bigint"))
         .drop("_pid", "_local", "_offset")
+        .checkpoint()
     )

@@ -108,3 +108,11 @@ def test_constraint_violations(spark):
     orphans = sale[sale.release_id.notna() & ~sale.release_id.isin(releases.release_id)]
     fk = got.where((F.col("table_name") == "sale") & (F.col("column_name") == "release_id") & (F.col("rule") == "foreign_key"))
     assert fk.count() == len(orphans)
+
+
+def test_returned_keys_are_the_stored_keys(loaded):
+    folder, clean, store, added, sales = loaded
+    stored = store.own("artist").toPandas()
+    assert sorted(zip(stored.artist_name, stored.artist_id)) == sorted(zip(added["artist"].artist_name, added["artist"].artist_id))
+    stored_sales = store.own("sale").toPandas()
+    assert sorted(stored_sales.sale_id) == sorted(sales.sale_id)
