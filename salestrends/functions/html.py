@@ -46,10 +46,11 @@ def tag_texts(html: Column) -> Column:
 def meta_description(html: Column) -> Column:
     """The decoded content of the first ``<meta name="description">``, or null."""
     meta = F.nullif(F.regexp_extract(visible_markup(html), _META_DESCRIPTION, 0), F.lit(""))
-    double_q = F.regexp_extract(meta, _CONTENT_ATTR, 1)
-    single_q = F.regexp_extract(meta, _CONTENT_ATTR, 2)
-    has_content = meta.rlike(_CONTENT_ATTR)
-    return F.when(has_content, decode_entities(F.when(meta.rlike(r"(?is)\scontent\s*=\s*\""), double_q).otherwise(single_q)))
+    double_quoted = meta.rlike(r"(?is)\scontent\s*=\s*\"")
+    content = F.when(double_quoted, F.regexp_extract(meta, _CONTENT_ATTR, 1)).otherwise(
+        F.regexp_extract(meta, _CONTENT_ATTR, 2)
+    )
+    return F.when(meta.rlike(_CONTENT_ATTR), decode_entities(content))
 
 
 def comment_item_id(html: Column) -> tuple[Column, Column]:

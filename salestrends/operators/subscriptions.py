@@ -103,7 +103,8 @@ def resolve_genre_choices(requests: DataFrame, genres: DataFrame) -> DataFrame:
     resolved = exploded.join(
         genres.select(F.col("genre_name").alias("name"), "genre_id"), "name", "left"
     )
-    ordered = F.sort_array(F.collect_list(F.when(F.col("name").isNotNull() | F.col("pos").isNotNull(), F.struct("pos", "genre_id", "name"))))
+    # An empty list explodes to one row without a position; it adds no entry.
+    ordered = F.sort_array(F.collect_list(F.when(F.col("pos").isNotNull(), F.struct("pos", "genre_id", "name"))))
     per_seq = resolved.groupBy("seq").agg(ordered.alias("items"))
     return per_seq.select(
         "seq",
