@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from salestrends.plans import reference_sql
+from salestrends.plans import sql_statement
 from salestrends.plans import subscriptions as jobs
 from tests.conftest import assert_same_rows, duck_for, tables_dir
 
@@ -23,4 +23,4 @@ JOBS = {
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_subscriber_job_matches_sql(spark, name, scale):
     folder = tables_dir(scale)
-    assert_same_rows(JOBS[name](spark, folder), duck_for(folder), reference_sql(name))
+    assert_same_rows(JOBS[name](spark, folder), duck_for(folder), sql_statement(name))
