@@ -193,3 +193,53 @@ def test_clean_sales_drop_undated(spark, scale):
     assert clean.count() == dated
     assert clean.where("release_date IS NULL OR release_type NOT IN ('album', 'track')").count() == 0
     assert enriched.count() == jobs.album_track_filter_job(spark, folder).count()
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_freshest_items(spark, scale):
+    folder = tables_dir(scale)
+    latest = latest_pages(folder)
+    ids = {url: python_item_id(row.html)[0] for url, row in latest.iterrows()}
+    want = set()
+    for r in snapshots(folder).itertuples():
+        status, _, doc = classify(r.payload)
+        if status != "ok":
+            continue
+        kept = []
+        for e, event in enumerate(doc["feed_data"]["events"]):
+            for i, item in enumerate(event.get("items") or []):
+                url = item.get("url")
+                if item.get("item_type") not in ("a", "t") or url is None:
+                    continue
+                full = url if url.startswith("http") else "https:" + url
+                if ids.get(full) is not None:
+                    kept.append((e, i, item.get("item_type"), item.get("item_description"), full, ids[full]))
+        for pos, k in enumerate(kept[:3], start=1):
+            want.add((r.file_name, pos, *k))
+    got = {tuple(r) for r in jobs.freshest_items_job(spark, folder).collect()}
+    assert got == want
+    links = jobs.player_links_job(spark, folder).collect()
+    assert len(links) == len(want)
+    for link in links:
+        kind = "album=" if "album=" in link.player_url else "track="
+        assert link.player_url.startswith("https://player.tunes.example/EmbeddedPlayer/" + kind)
+        assert link.player_url.endswith("/size=large/bgcol=ffffff/linkcol=0687f5/tracklist=false/artwork=small/transparent=true/")
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_epoch_to_date_and_gazetteer(spark, scale):
+    folder = tables_dir(scale)
+    want = {}
+    for r in snapshots(folder).itertuples():
+        status, reason, doc = classify(r.payload)
+        start = None if doc is None else doc["feed_data"].get("start_date")
+        day = None
+        if isinstance(start, int):
+            day = (dt.datetime(1970, 1, 1) + dt.timedelta(seconds=start)).strftime("%d-%m-%Y")
+        want[r.file_name] = (None if start is None else str(start), day)
+    got = {r.file_name: (r.start_text, r.window_day) for r in jobs.epoch_to_date_job(spark, folder).collect()}
+    assert got == want
+    places = pd.read_parquet(f"{folder}/places.parquet").name.str.lower()
+    countries = pd.read_parquet(f"{folder}/countries.parquet").country_name.str.lower()
+    names = {r.name for r in jobs.location_gazetteer_job(spark, folder).collect()}
+    assert names == set(places.dropna()) | set(countries.dropna())
