@@ -116,3 +116,34 @@ def test_returned_keys_are_the_stored_keys(loaded):
     assert sorted(zip(stored.artist_name, stored.artist_id)) == sorted(zip(added["artist"].artist_name, added["artist"].artist_id))
     stored_sales = store.own("sale").toPandas()
     assert sorted(stored_sales.sale_id) == sorted(sales.sale_id)
+
+
+def test_two_half_loads_equal_one_load(spark):
+    """Loading the feed in two batches gives the same warehouse as one batch."""
+    folder = tables_dir("sf0.01")
+    t = Tables(spark, folder)
+    files = sorted(r.file_name for r in t.feed_snapshots.select("file_name").collect())
+    first_half = files[: len(files) // 2]
+
+    def load(batches):
+        store = Warehouse(spark, f"{new_run_dir(spark, 'half-load-test')}/warehouse", base=folder)
+        appended = []
+        for i, names in enumerate(batches):
+            snapshots = t.feed_snapshots.where(F.col("file_name").isin(names))
+            appended += ingest.ingest_snapshots(snapshots, t.release_pages, t.places, store, f"b{i}").collect()
+        return store, appended
+
+    one_store, one = load([files])
+    two_store, two = load([first_half, files[len(files) // 2 :]])
+    assert sorted(map(tuple, one)) == sorted(map(tuple, two))
+    for table, name in (("country", "country_name"), ("artist", "artist_name"), ("genre", "genre_name")):
+        assert sorted(r[0] for r in one_store.table(table).select(name).collect()) == sorted(
+            r[0] for r in two_store.table(table).select(name).collect()
+        )
+    def pairs(store):
+        bridge = store.table("release_genre").join(store.table("genre"), "genre_id").join(store.table("release"), "release_id")
+        return sorted(tuple(r) for r in bridge.select("release_name", "genre_name").collect())
+
+    assert pairs(one_store) == pairs(two_store)
+    ids = [r.sale_id for r in two_store.table("sale").collect()]
+    assert len(ids) == len(set(ids))
