@@ -147,3 +147,13 @@ def test_two_half_loads_equal_one_load(spark):
     assert pairs(one_store) == pairs(two_store)
     ids = [r.sale_id for r in two_store.table("sale").collect()]
     assert len(ids) == len(set(ids))
+
+
+def test_feed_drop_counts_add_up(spark):
+    """Every event of a usable file is either appended or counted once as dropped."""
+    folder = tables_dir("sf0.01")
+    counts = {r.reason: r.events for r in ingest.feed_drop_counts_job(spark, folder).collect()}
+    appended = ingest.ingest_feed_batch_job(spark, folder).count()
+    events = feed.feed_scan_job(spark, folder).where("status = 'ok'").agg(F.sum("n_events")).first()[0]
+    assert appended + sum(counts.values()) == events
+    assert counts["no_release_date"] > 0 and counts["not_album_or_track"] > 0
