@@ -188,3 +188,30 @@ def test_tick_grid_rejects_bad_parameters():
         TickGrid(first="2025-06-03", last="2025-06-04", interval_minutes=0)
     with pytest.raises(ValueError):
         TickGrid(first="2025-06-05", last="2025-06-04")
+
+
+def test_feed_payload_verdicts(spark):
+    from salestrends.sources.feed import feed_scan, parse_feed
+
+    # Made-up payloads, deliberately broken, one per verdict.
+    rows = [
+        ("null", None),
+        ("blank", " \n\t"),
+        ("truncated", '{"feed_data": {"start_date": 1751097600, "events": [{"utc_da'),
+        ("array", "[1, 2]"),
+        ("no_feed_data", '{"other": 1}'),
+        ("empty_events", '{"feed_data": {"start_date": 1751097600, "end_date": 1751098200, "events": []}}'),
+        ("ok", '{"feed_data": {"start_date": 1751097600, "events": [{"utc_date": 1751097601.5, "items": []}]}}'),
+    ]
+    df = spark.createDataFrame([(f, dt.datetime(2025, 6, 28), p) for f, p in rows], "file_name string, landed_at timestamp, payload string")
+    got = {r.file_name: (r.status, r.reason, r.n_events, r.start_date) for r in feed_scan(parse_feed(df)).collect()}
+    start = dt.datetime(2025, 6, 28, 8, 0)
+    assert got == {
+        "null": ("rejected", "null", 0, None),
+        "blank": ("rejected", "empty", 0, None),
+        "truncated": ("rejected", "corrupt", 0, None),
+        "array": ("rejected", "corrupt", 0, None),
+        "no_feed_data": ("rejected", "no_events", 0, None),
+        "empty_events": ("rejected", "no_events", 0, start),
+        "ok": ("ok", None, 1, start),
+    }
