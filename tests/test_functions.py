@@ -215,3 +215,17 @@ def test_feed_payload_verdicts(spark):
         "empty_events": ("rejected", "no_events", 0, start),
         "ok": ("ok", None, 1, start),
     }
+
+
+def test_pane_boundaries(spark):
+    grid = TickGrid(first="2025-06-03 00:00:00", last="2025-06-04 00:00:00")
+    times = [
+        dt.datetime(2025, 6, 3, 5, 0),  # exactly on a tick: closes pane 5, on the grid
+        dt.datetime(2025, 6, 3, 5, 0, 0, 1),  # one microsecond later: next pane
+        dt.datetime(2025, 6, 3, 4, 59, 59, 999999),  # just before: pane 5
+        dt.datetime(2025, 6, 1, 0, 0),  # before the first tick: negative pane
+    ]
+    df = spark.createDataFrame([(t,) for t in times], "ts timestamp")
+    pane, on_grid = grid.pane_of(F.col("ts"))
+    got = [(r.p, r.o) for r in df.select(pane.alias("p"), on_grid.alias("o")).collect()]
+    assert got == [(5, True), (6, False), (5, False), (-48, True)]
