@@ -8,19 +8,26 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "salestrends") -> SparkSession:
-    """A session configured the way the jobs expect (UTC, AQE on, UI off)."""
-    spark = (
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int | None = None, app: str = "salestrends"
+) -> SparkSession:
+    """A session configured the way the jobs expect (UTC, AQE on, UI off).
+
+    ``shuffle_partitions`` is set only when given; otherwise the cluster's
+    own setting holds.
+    """
+    builder = (
         SparkSession.builder.master(master)
         .appName(app)
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
     )
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    spark = builder.getOrCreate()
     use_utc(spark)
     return spark
 
@@ -34,13 +41,17 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names a shared file system, so tables written
-    below it survive the loss of any executor.  Only when it is unset (a
-    local session) is a private temporary folder created and registered.
+    below it survive the loss of any executor; a cluster session without it
+    is refused.  A session that runs inside one process (``local[...]``) gets
+    a private temporary folder, which all its threads share.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="salestrends-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
