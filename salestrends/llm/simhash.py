@@ -160,6 +160,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int, max_distance: int) -> D
     return marked.join(members, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def drop_near_duplicates(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """One row of ``docs`` for each group of near duplicates, the one with the smallest id.
+
+    Rows that share an id but not the text are told apart; of rows equal in
+    both, any one stays.
+    """
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    found = near_duplicates(docs.select(key.alias("doc_id"), "text"), shingle_words, max_distance)
+    first = found.where("doc_id = component_id").select(F.struct("doc_id.*").alias("first_key")).distinct()
+    rows = docs.select(key.alias("key"), F.struct("*").alias("doc"))
+    same = F.col("key.doc_id").eqNullSafe(F.col("first_key.doc_id")) & (F.col("key.text_hash") == F.col("first_key.text_hash"))
+    return rows.join(first, same, "left_semi").dropDuplicates(["key"]).select("doc.*")
+
+
 def near_duplicate_documents_job(
     spark: SparkSession, tables_dir: str, shingle_words: int = 4, max_distance: int = 4
 ) -> DataFrame:
