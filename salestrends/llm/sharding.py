@@ -62,7 +62,8 @@ def shuffle_into_shards(
     )
     order = F.col("before") + F.col("place")
     kept = [f"doc.`{c}`" for c in docs.columns if c not in ("shard", "slot")]
-    return stored.join(before, "bucket").select(
+    # One row for each bucket, some ten bytes for 16 MB of text, so that the texts stay where they are.
+    return stored.join(F.broadcast(before), "bucket").select(
         *kept,
         F.pmod(order, F.lit(shards)).cast("int").alias("shard"),
         F.floor(order / F.lit(shards)).cast("bigint").alias("slot"),
