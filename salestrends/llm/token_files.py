@@ -19,6 +19,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,52 +34,67 @@ from salestrends.sources.tables import read_table
 MAX_BITS = 18
 BATCH_BYTES = 4 << 20
 BLOCK_BYTES = 1 << 20
-# Pieces whose ids a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+# Pieces whose ids a worker remembers before it keeps only the latest.
+REMEMBERED = 600_000
+
+
+# In texts with neither of these, a token begins at every space, line end, comma and full stop.
+CLOSE_MARKS = regex.compile(r"\s\s|[\W_][,.]|\x00")
+BETWEEN_WORDS = regex.compile(r"(?<=\w)(?= \w)")
+
+
+def cut(text: str) -> list[str]:
+    """The text in pieces that a byte-level tokenizer encodes one by one as it would together."""
+    if CLOSE_MARKS.search(text):
+        return BETWEEN_WORDS.split(text)
+    for mark in " ,.":
+        text = text.replace(mark, "\0" + mark)
+    return text.replace("\n", "\0\n\0").split("\0")
+
+
+def byte_letters() -> dict[int, str]:
+    """The letter by which a byte-level vocabulary writes each byte: printable ones stand for themselves."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in plain]
+    return {b: chr(b) for b in plain} | {b: chr(256 + n) for n, b in enumerate(others)}
 
 
 class PieceIds:
-    """Token ids of texts, from the ids of their pieces.
+    """Token ids of texts, from the ids of their pieces, each encoded once and remembered.
 
-    A byte-level tokenizer joins a space to the word that follows, so a text
-    can be cut before any single space between other characters.  A piece
-    is encoded once, with the space before it, and its ids remembered.
+    A piece of letters alone is one entry to the vocabulary's merges, which is
+    much faster than the whole tokenizer; any other piece goes through that.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model, self.letters = self.tokenizer.model, byte_letters()
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.plain = self.tokenizer.normalizer is None and not any(t.content.strip().isalpha() for t in added)
         self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+    def learn(self, pieces: list[str]) -> None:
+        others = []
+        for piece in pieces:
+            if self.plain and piece.removeprefix(" ").isalpha():
+                tokens = self.model.tokenize(piece.encode().decode("latin-1").translate(self.letters))
+                self.known[piece] = np.array([t.id for t in tokens], "<u4").tobytes()
+            else:
+                others.append(piece)
+        for piece, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
+            self.known[piece] = np.array(found.ids, "<u4").tobytes()
 
     def of(self, batch: list[bytes]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
         pieces = [cut(raw.decode("utf-8", "replace")) for raw in batch]
-        heads = self.encode([p[0] for p in pieces])
-        new = [piece for piece in set().union(*(p[1:] for p in pieces)) if piece not in self.known]
-        self.known.update(zip(new, self.encode([" " + piece for piece in new]), strict=True))
-        out = [head + b"".join(map(self.known.__getitem__, p[1:])) for head, p in zip(heads, pieces, strict=True)]
+        used = set().union(*pieces)
+        self.learn([piece for piece in used if piece not in self.known])
+        found = [b"".join(map(self.known.__getitem__, p)) for p in pieces]
         if len(self.known) > REMEMBERED:
-            self.known.clear()
-        return out
-
-
-def cut(text: str) -> list[str]:
-    """The pieces of a text between single spaces that have no white space beside them."""
-    pieces = text.split(" ")
-    if "" not in pieces and all(map(str.isprintable, pieces)):
-        return pieces
-    out = pieces[:1]
-    for piece in pieces[1:]:
-        if piece and out[-1] and not piece[0].isspace() and not out[-1][-1].isspace():
-            out.append(piece)
-        else:
-            out[-1] += " " + piece
-    return out
+            self.known = {piece: self.known[piece] for piece in used}
+        return found
 
 
 @lru_cache(maxsize=1)
