@@ -13,13 +13,13 @@ and lie on any storage that Spark can reach.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,19 +33,22 @@ from salestrends.sources.tables import read_table
 
 MAX_BITS = 18
 BATCH_BYTES = 4 << 20
-BLOCK_BYTES = 1 << 20
+# Bytes of ids that are coded together.
+BLOCK_BYTES = 2 << 20
 # Pieces whose ids a worker remembers before it keeps only the latest.
-REMEMBERED = 600_000
+REMEMBERED = 400_000
 
 
 # In texts with neither of these, a token begins at every space, line end, comma and full stop.
-CLOSE_MARKS = regex.compile(r"\s\s|[\W_][,.]|\x00")
-BETWEEN_WORDS = regex.compile(r"(?<=\w)(?= \w)")
+# (The second character comes first in the patterns, since few positions have it.)
+DOUBLE_SPACE = re.compile(r"\s(?<=\s\s)")
+CLOSE_MARK = re.compile(r"[,.](?<=[\W_][,.])")
+BETWEEN_WORDS = re.compile(r"(?<=\w)(?= \w)")
 
 
 def cut(text: str) -> list[str]:
     """The text in pieces that a byte-level tokenizer encodes one by one as it would together."""
-    if CLOSE_MARKS.search(text):
+    if DOUBLE_SPACE.search(text) or CLOSE_MARK.search(text) or "\0" in text:
         return BETWEEN_WORDS.split(text)
     for mark in " ,.":
         text = text.replace(mark, "\0" + mark)
@@ -66,7 +69,8 @@ class PieceIds:
     much faster than the whole tokenizer; any other piece goes through that.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, kind: str):
+        self.kind = kind
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -80,14 +84,14 @@ class PieceIds:
         for piece in pieces:
             if self.plain and piece.removeprefix(" ").isalpha():
                 tokens = self.model.tokenize(piece.encode().decode("latin-1").translate(self.letters))
-                self.known[piece] = np.array([t.id for t in tokens], "<u4").tobytes()
+                self.known[piece] = np.array([t.id for t in tokens], self.kind).tobytes()
             else:
                 others.append(piece)
         for piece, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
-            self.known[piece] = np.array(found.ids, "<u4").tobytes()
+            self.known[piece] = np.array(found.ids, self.kind).tobytes()
 
     def of(self, batch: list[bytes]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit integers."""
+        """The ids of each text, as integers of the given kind."""
         pieces = [cut(raw.decode("utf-8", "replace")) for raw in batch]
         used = set().union(*pieces)
         self.learn([piece for piece in used if piece not in self.known])
@@ -98,18 +102,18 @@ class PieceIds:
 
 
 @lru_cache(maxsize=1)
-def piece_ids(definition: str) -> PieceIds:
+def piece_ids(definition: str, kind: str) -> PieceIds:
     """One for each worker process, kept from task to task."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return PieceIds(definition)
+    return PieceIds(definition, kind)
 
 
-def tokenized(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
-    """``doc_id`` and the ``ids`` of each text with ``end_id`` after them, as 32-bit integers."""
-    end = np.array([end_id], "<u4").tobytes()
+def tokenized(docs: DataFrame, definition: str, end_id: int, kind: str) -> DataFrame:
+    """``doc_id`` and the ``ids`` of each text with ``end_id`` after them, as integers of a numpy ``kind``."""
+    end = np.array([end_id], kind).tobytes()
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = piece_ids(definition)
+        encoder = piece_ids(definition, kind)
         for batch in batches:
             done = 0
             for part in byte_batches(texts(batch), BATCH_BYTES):
@@ -117,18 +121,18 @@ def tokenized(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(done, len(part)), ids], ["doc_id", "ids"])
                 done += len(part)
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, ids binary")
+    id_kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {id_kind}, ids binary")
 
 
-def id_counts(tokens: DataFrame, size: int) -> np.ndarray:
+def id_counts(tokens: DataFrame, size: int, kind: str) -> np.ndarray:
     """How often each of ``size`` ids is used in all documents."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, np.int64)
         for batch in batches:
             for ids in batch.column("ids"):
-                total += np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=size)
+                total += np.bincount(np.frombuffer(ids.as_buffer(), kind), minlength=size)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
 
@@ -138,57 +142,41 @@ def id_counts(tokens: DataFrame, size: int) -> np.ndarray:
     return counts
 
 
-def coded(tokens: DataFrame, lengths: np.ndarray) -> DataFrame:
-    """Each document's packed ids, their number, and the bits of its checkpoints."""
-    kind = tokens.schema["doc_id"].dataType.simpleString()
+def blocks(tokens: DataFrame, lengths: np.ndarray, kind: str) -> DataFrame:
+    """The documents in ascending order of id, coded and joined to blocks."""
+    id_type = tokens.schema["doc_id"].dataType.simpleString()
+    arrow = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}[id_type]
+    longs = pa.list_(pa.int64())
+    schema = pa.schema(
+        [
+            ("part", pa.int32()),
+            ("first", pa.int64()),
+            ("doc_ids", pa.list_(arrow)),
+            ("n_tokens", longs),
+            ("packed", pa.binary()),
+            ("checkpoints", longs),
+        ]
+    )
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        code = Code(lengths)
+        code, part, first = Code(lengths), TaskContext.get().partitionId(), 0
         for batch in batches:
-            values = batch.column("ids").to_pylist()
             done = 0
-            for part in byte_batches(values, BATCH_BYTES):
-                ends = np.cumsum([len(ids) // 4 for ids in part])
-                packed, byte_ends, begins = code.pack(np.frombuffer(b"".join(part), "<u4"), ends)
-                starts, byte_starts = np.concatenate([[0], ends[:-1]]), np.concatenate([[0], byte_ends[:-1]])
-                rows = zip(starts, ends, byte_starts, strict=True)
-                columns = [
-                    batch.column("doc_id").slice(done, len(part)),
-                    pa.array(ends - starts),
-                    pa.array([packed[s:e].tobytes() for s, e in zip(byte_starts, byte_ends, strict=True)], pa.binary()),
-                    pa.array([begins[s:e:STRIDE] - 8 * b for s, e, b in rows], pa.list_(pa.int64())),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "packed", "checkpoints"])
-                done += len(part)
-
-    return tokens.mapInArrow(pack, f"doc_id {kind}, n_tokens bigint, packed binary, checkpoints array<bigint>")
-
-
-def blocks(documents: DataFrame) -> DataFrame:
-    """Coded documents in ascending order of id, joined to blocks."""
-    kind = documents.schema["doc_id"].dataType
-    names = ["part", "first", "doc_ids", "n_tokens", "packed", "checkpoints"]
-    ordered = documents.repartitionByRange("doc_id", "n_tokens", F.crc32("packed"))
-
-    def join(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, first = TaskContext.get().partitionId(), 0
-        for batch in batches:
-            done = 0
-            for packed in byte_batches(batch.column("packed").to_pylist(), BLOCK_BYTES):
-                rows = batch.slice(done, len(packed))
-                offsets = 8 * np.cumsum([0, *map(len, packed[:-1])])
-                marks = [np.asarray(m) + o for m, o in zip(rows.column("checkpoints").to_pylist(), offsets, strict=True)]
-                counts = rows.column("n_tokens")
-                block = [part, first, rows.column("doc_id").to_pylist(), counts.to_pylist(), b"".join(packed), np.concatenate(marks)]
-                yield pa.RecordBatch.from_pylist([dict(zip(names, block, strict=True))], schema)
-                first += sum(counts.to_pylist())
-                done += len(packed)
-
-    fields = f"part int, first bigint, doc_ids array<{kind.simpleString()}>, n_tokens array<bigint>, packed binary, checkpoints array<bigint>"
-    arrow = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}[kind.simpleString()]
-    longs = pa.list_(pa.int64())
-    schema = pa.schema(zip(names, [pa.int32(), pa.int64(), pa.list_(arrow), longs, pa.binary(), longs], strict=True))
-    return ordered.sortWithinPartitions("doc_id", "n_tokens", F.crc32("packed")).mapInArrow(join, fields)
+            for texts in byte_batches(batch.column("ids").to_pylist(), BLOCK_BYTES):
+                ids = np.frombuffer(b"".join(texts), kind)
+                counts = np.array([len(text) for text in texts]) // ids.itemsize
+                ends = np.cumsum(counts)
+                packed, _, begins = code.pack(ids, ends)
+                marks = np.concatenate([begins[e - n : e : STRIDE] for e, n in zip(ends, counts, strict=True)])
+                doc_ids = batch.column("doc_id").slice(done, len(texts)).to_pylist()
+                row = [[part], [first], [doc_ids], [counts], [packed.tobytes()], [marks]]
+                yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(row, schema, strict=True)], schema=schema)
+                first += len(ids)
+                done += len(texts)
+
+    order = ["doc_id", F.crc32("ids")]
+    fields = f"part int, first bigint, doc_ids array<{id_type}>, n_tokens array<bigint>, packed binary, checkpoints array<bigint>"
+    return tokens.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(pack, fields)
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int, max_bits: int = MAX_BITS) -> None:
@@ -202,12 +190,13 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     spark = docs.sparkSession
-    tokenized(docs, definition, end_id).write.option("compression", "zstd").parquet(f"{folder}/ids")
-    tokens = spark.read.parquet(f"{folder}/ids")
     size = max(Tokenizer.from_str(definition).get_vocab_size(), end_id + 1)
-    lengths = code_lengths(id_counts(tokens, size), max_bits)
+    kind = "<u2" if size <= 1 << 16 else "<u4"
+    tokenized(docs, definition, end_id, kind).write.option("compression", "zstd").parquet(f"{folder}/ids")
+    tokens = spark.read.parquet(f"{folder}/ids")
+    lengths = code_lengths(id_counts(tokens, size, kind), max_bits)
     spark.createDataFrame([(lengths.tobytes(),)], "lengths binary").write.parquet(f"{folder}/code")
-    blocks(coded(tokens, lengths)).write.option("compression", "uncompressed").parquet(f"{folder}/blocks")
+    blocks(tokens, lengths, kind).write.option("compression", "uncompressed").parquet(f"{folder}/blocks")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
