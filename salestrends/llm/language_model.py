@@ -43,7 +43,7 @@ BATCH_BYTES = 32 << 20
 STRETCH = 32
 TRAINED_TOGETHER = 256
 # Steps that each task takes at least, going over its documents again.
-LEAST_STEPS = 60
+LEAST_STEPS = 24
 PASSES = 2
 LN10 = math.log(10)
 
@@ -113,9 +113,21 @@ class Vocabulary:
 
 
 def read_vocabulary(counts: DataFrame) -> Vocabulary:
-    """The most frequent words of a table of counts, and the sums of all others by ending."""
-    top = counts.orderBy(F.col("word") != END, F.desc("n"), "word").limit(SHARED_WORDS).toPandas()
-    words = [bytes(word) for word in top["word"]]
+    """The most frequent words of a table of counts, and the sums of all others by ending.
+
+    The shared words are those above a count that at most ``SHARED_WORDS`` reach.
+    """
+    least, shared = 1, 0
+    for row in counts.groupBy("n").count().orderBy(F.desc("n")).toLocalIterator():
+        shared += row["count"]
+        if shared > SHARED_WORDS:
+            least = row["n"] + 1
+            break
+    top = counts.where((F.col("n") >= least) | (F.col("word") == END)).select("word", "n").toPandas()
+    top["word"] = top["word"].map(bytes)
+    top["later"] = top["word"] != END
+    top = top.sort_values(["later", "n", "word"], ascending=[True, False, True])
+    words = top["word"].tolist()
     own = top["n"].to_numpy(np.int64)
     sums = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).toPandas()
     endings = np.zeros(RARE_CLASSES)
