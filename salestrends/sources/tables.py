@@ -61,16 +61,3 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_
     if as_folder:
         return reader.parquet(f"{base}/{name}")
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before CPU-heavy per-row work (JSON, regex).
-
-    A large table scans as many splits and is left alone; a table that scans
-    as fewer splits than the cluster has cores (one file, one row group) is
-    redistributed round-robin so that its parsing runs in parallel.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
