@@ -35,7 +35,7 @@ MAX_BITS = 18
 BATCH_BYTES = 4 << 20
 # Bytes of ids that are coded together.
 BLOCK_BYTES = 2 << 20
-# Pieces whose ids a worker remembers before it keeps only the latest.
+# Pieces whose ids a worker remembers before it starts afresh.
 REMEMBERED = 400_000
 
 
@@ -62,7 +62,7 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(256 + n) for n, b in enumerate(others)}
 
 
-class PieceIds:
+class PieceIds(dict):
     """Token ids of texts, from the ids of their pieces, each encoded once and remembered.
 
     A piece of letters alone is one entry to the vocabulary's merges, which is
@@ -70,34 +70,29 @@ class PieceIds:
     """
 
     def __init__(self, definition: str, kind: str):
-        self.kind = kind
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.model, self.letters = self.tokenizer.model, byte_letters()
-        added = self.tokenizer.get_added_tokens_decoder().values()
-        self.plain = self.tokenizer.normalizer is None and not any(t.content.strip().isalpha() for t in added)
-        self.known: dict[str, bytes] = {}
-
-    def learn(self, pieces: list[str]) -> None:
-        others = []
-        for piece in pieces:
-            if self.plain and piece.removeprefix(" ").isalpha():
-                tokens = self.model.tokenize(piece.encode().decode("latin-1").translate(self.letters))
-                self.known[piece] = np.array([t.id for t in tokens], self.kind).tobytes()
-            else:
-                others.append(piece)
-        for piece, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
-            self.known[piece] = np.array(found.ids, self.kind).tobytes()
+        self.tokenize, self.letters = self.tokenizer.model.tokenize, byte_letters()
+        added = self.tokenizer.get_added_tokens_decoder()
+        self.plain = self.tokenizer.normalizer is None and not any(t.content.strip().isalpha() for t in added.values())
+        size = max(self.tokenizer.get_vocab_size(), *added, 0) + 1
+        self.written = [n.tobytes() for n in np.arange(size).astype(kind)]
+
+    def __missing__(self, piece: str) -> bytes:
+        if self.plain and piece.removeprefix(" ").isalpha():
+            ids = [t.id for t in self.tokenize(piece.encode().decode("latin-1").translate(self.letters))]
+        else:
+            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+        found = self[piece] = b"".join([self.written[n] for n in ids])
+        return found
 
     def of(self, batch: list[bytes]) -> list[bytes]:
         """The ids of each text, as integers of the given kind."""
-        pieces = [cut(raw.decode("utf-8", "replace")) for raw in batch]
-        used = set().union(*pieces)
-        self.learn([piece for piece in used if piece not in self.known])
-        found = [b"".join(map(self.known.__getitem__, p)) for p in pieces]
-        if len(self.known) > REMEMBERED:
-            self.known = {piece: self.known[piece] for piece in used}
+        found = [b"".join(map(self.__getitem__, cut(raw.decode("utf-8", "replace")))) for raw in batch]
+        if len(self) > REMEMBERED:
+            self.clear()
         return found
 
 
