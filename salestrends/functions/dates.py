@@ -9,12 +9,23 @@ _INTEGER = r"^-?[0-9]+$"
 _DMY = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$"
 # "released", one white-space character, then "D Month YYYY".
 RELEASED_PATTERN = r"released\s(\d{1,2}\s+\p{L}+\s+\d{4})"
+# Epoch seconds of the years 1 to 9999; other values (such as milliseconds) are no dates.
+_FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
+
+
+def _in_calendar(seconds: Column) -> Column:
+    """``seconds`` if they lie in the years 1 to 9999, else null."""
+    return F.when(seconds.between(F.lit(_FIRST_SECOND), F.lit(_LAST_SECOND)), seconds)
+
+
+def epoch_text_to_timestamp(text: Column) -> Column:
+    """Integer epoch seconds (as text) to a timestamp; anything else is null."""
+    return F.timestamp_seconds(_in_calendar(F.when(text.rlike(_INTEGER), text.try_cast("bigint"))))
 
 
 def epoch_text_to_dmy(text: Column) -> Column:
     """Integer epoch seconds (as text) to the UTC date ``DD-MM-YYYY``; else null."""
-    secs = F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
-    return F.date_format(F.timestamp_seconds(secs), "dd-MM-yyyy")
+    return F.date_format(epoch_text_to_timestamp(text), "dd-MM-yyyy")
 
 
 def parse_dmy(text: Column) -> Column:
@@ -33,5 +44,5 @@ def parse_written_date(text: Column) -> Column:
 
 
 def epoch_to_timestamp(seconds: Column) -> Column:
-    """Fractional epoch seconds (exact decimal) to a microsecond timestamp."""
-    return F.timestamp_micros((seconds * F.lit(1000000)).cast("bigint"))
+    """Fractional epoch seconds (exact decimal) to a microsecond timestamp, or null outside the calendar."""
+    return F.timestamp_micros((_in_calendar(seconds) * F.lit(1000000)).cast("bigint"))

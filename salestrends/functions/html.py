@@ -3,7 +3,9 @@
 This is not a general HTML parser; it covers the markup release pages use:
 tag anchors ``<a class="... tag ...">`` in either quote style and attribute
 order, the first ``<meta name="description">`` and item IDs in comments.
-Comments and scripts are removed before anchors and meta tags are read.
+Comments and scripts are removed before anchors and meta tags are read, in one
+pass from left to right, so a ``<!--`` in a script opens no comment and a
+``<script>`` in a comment opens no script.
 """
 
 from __future__ import annotations
@@ -11,16 +13,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_COMMENT = r"(?s)<!--.*?-->"
-_SCRIPT = r"(?is)<script\b.*?</script\s*>"
+_HIDDEN = r"(?is)<!--.*?-->|<script\b.*?</script\s*>"
+# One step inside a tag: a quoted value (which may contain ">"), a word or a white space.
+_STEP = r"""(?:"[^"]*+"|'[^']*+'|[^\s>"']++|\s)"""
 # An <a> whose class attribute has the whole token "tag"; group 1 is its content.
 _TAG_ANCHOR = (
-    r"(?is)<a\b(?=[^>]*\sclass\s*=\s*(?:\"(?:[^\"]*\s)?tag(?:\s[^\"]*)?\"|'(?:[^']*\s)?tag(?:\s[^']*)?'))"
-    r"[^>]*>(.*?)</a\s*>"
+    rf"(?is)<a\b(?={_STEP}*?\sclass\s*=\s*"
+    r"""(?:"(?:[^"]*\s)?tag(?:\s[^"]*)?"|'(?:[^']*\s)?tag(?:\s[^']*)?'))"""
+    rf"{_STEP}*>(.*?)</a\s*>"
 )
-_META_DESCRIPTION = r"(?is)<meta\b(?=[^>]*\sname\s*=\s*(?:\"description\"|'description'))[^>]*>"
-_CONTENT_ATTR = r"(?is)\scontent\s*=\s*(?:\"([^\"]*)\"|'([^']*)')"
-_COMMENT_BODY = r"(?s)<!--(.*?)-->"
+_META_DESCRIPTION = rf"""(?is)<meta\b(?={_STEP}*?\sname\s*=\s*(?:"description"|'description')){_STEP}*>"""
+_CONTENT_ATTR = rf"""(?is)^<meta\b{_STEP}*?\scontent\s*=\s*(?:"([^"]*)"|'([^']*)')"""
+# A script or a comment; group 1 is the comment's text.
+_COMMENT_BODY = r"(?is)<script\b.*?</script\s*>|<!--(.*?)-->"
 
 # HTML entities decoded in extracted text; &amp; goes last so "&amp;lt;" stays "&lt;".
 ENTITIES = (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&amp;", "&"))
@@ -34,7 +39,7 @@ def decode_entities(text: Column) -> Column:
 
 def visible_markup(html: Column) -> Column:
     """HTML without comments and scripts."""
-    return F.regexp_replace(F.regexp_replace(html, _COMMENT, ""), _SCRIPT, "")
+    return F.regexp_replace(html, _HIDDEN, "")
 
 
 def tag_texts(html: Column) -> Column:
@@ -46,10 +51,8 @@ def tag_texts(html: Column) -> Column:
 def meta_description(html: Column) -> Column:
     """The decoded content of the first ``<meta name="description">``, or null."""
     meta = F.nullif(F.regexp_extract(visible_markup(html), _META_DESCRIPTION, 0), F.lit(""))
-    double_quoted = meta.rlike(r"(?is)\scontent\s*=\s*\"")
-    content = F.when(double_quoted, F.regexp_extract(meta, _CONTENT_ATTR, 1)).otherwise(
-        F.regexp_extract(meta, _CONTENT_ATTR, 2)
-    )
+    # Only the group of the quote style in use holds text.
+    content = F.concat(F.regexp_extract(meta, _CONTENT_ATTR, 1), F.regexp_extract(meta, _CONTENT_ATTR, 2))
     return F.when(meta.rlike(_CONTENT_ATTR), decode_entities(content))
 
 

@@ -24,9 +24,10 @@ def cents(price: Column | str) -> Column:
 
     Spark rounds the shortest decimal text of the double, so 2.675 becomes
     2.68.  Summing cents instead of doubles makes totals and rankings
-    independent of partitioning and summation order.
+    independent of partitioning and summation order.  A price too large for
+    the type, infinite or not a number is null.
     """
-    return _col(price).cast(CENTS)
+    return _col(price).try_cast(CENTS)
 
 
 def price_cents(price: Column | str) -> Column:

@@ -33,7 +33,7 @@ def genre_title_case(tag: Column) -> Column:
 
 
 # Address rule of the sign-up form (case-sensitive as written).
-FORM_EMAIL_RULE = r"^[a-zA-Z0-9_.+-]+@[a-zA-Z0-9-]+\.[a-zA-Z0-9.-]+\z"
+FORM_EMAIL_RULE = r"^[a-zA-Z0-9_.+-]+@[a-zA-Z0-9-]+\.[a-zA-Z0-9-.]+\z"
 # Address rule of the subscriber table's CHECK constraint (case-insensitive).
 TABLE_EMAIL_RULE = r"(?i)^[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}\z"
 

@@ -37,6 +37,9 @@ def parse_written_dates(release_pages: DataFrame) -> DataFrame:
     )
 
 
+PAGE_FIELDS = ("tags", "release_date", "item_id", "id_kind")
+
+
 def page_fields(release_pages: DataFrame) -> DataFrame:
     """Per successful fetch: tags, release date and comment item ID."""
     html = F.col("html")
@@ -51,13 +54,14 @@ def page_fields(release_pages: DataFrame) -> DataFrame:
     )
 
 
-def latest_page_fields(release_pages: DataFrame) -> DataFrame:
-    """The fields of each URL's latest successful fetch (one row per URL).
+def latest_page_fields(release_pages: DataFrame, *wanted: str) -> DataFrame:
+    """The ``wanted`` fields (all by default) of each URL's latest successful fetch.
 
-    Rows equal in (url, fetched_at) are copies, so ``max_by`` is exact.
+    Rows equal in (url, fetched_at) are copies, so ``max_by`` is exact.  Only
+    the wanted fields are extracted.
     """
     fields = page_fields(release_pages)
-    latest = F.max_by(F.struct("tags", "release_date", "item_id", "id_kind"), F.col("fetched_at"))
+    latest = F.max_by(F.struct(*(wanted or PAGE_FIELDS)), F.col("fetched_at"))
     return fields.groupBy("url").agg(latest.alias("p")).select("url", "p.*")
 
 

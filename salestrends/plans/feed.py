@@ -102,11 +102,11 @@ def parse_written_date_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def page_release_date_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pages.latest_page_fields(_tables(spark, tables_dir).release_pages).select("url", "release_date")
+    return pages.latest_page_fields(_tables(spark, tables_dir).release_pages, "release_date")
 
 
 def page_item_id_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pages.latest_page_fields(_tables(spark, tables_dir).release_pages).select("url", "item_id", "id_kind")
+    return pages.latest_page_fields(_tables(spark, tables_dir).release_pages, "item_id", "id_kind")
 
 
 def location_gazetteer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,12 +116,12 @@ def location_gazetteer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_location_tags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return pages.drop_location_tags(pages.latest_page_fields(t.release_pages), t.places)
+    return pages.drop_location_tags(pages.latest_page_fields(t.release_pages, "tags"), t.places)
 
 
 def genre_title_case_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
-    kept = pages.drop_location_tags(pages.latest_page_fields(t.release_pages), t.places)
+    kept = pages.drop_location_tags(pages.latest_page_fields(t.release_pages, "tags"), t.places)
     return pages.genre_title_case_table(kept.select(F.explode("genres").alias("tag")))
 
 

@@ -1,33 +1,47 @@
 """Landed feed files: parse against the declared schema, split off rejects.
 
 The landed table has one row per file: ``(file_name, landed_at, payload)``.
-Payloads are parsed once with ``from_json``; a payload that is not a JSON
-object lands in the corrupt-record field instead of failing the job.
+A value of an unexpected type becomes null and leaves the rest of its file as
+it is; only a payload that is not valid JSON is rejected as a whole.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salestrends.functions.dates import epoch_text_to_timestamp
 from salestrends.schemas import CORRUPT_FIELD, FEED_PAYLOAD
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD, "allowSingleQuotes": "false"}
+
+
+def _not_json(payload: Column, parsed: Column) -> Column:
+    """Whether a payload is not one valid JSON value.
+
+    Put into an array before another element, a single value makes two
+    elements; text after the value breaks the array.  The parser also flags
+    values of unexpected types, so a flagged payload is judged without types.
+    """
+    elements = F.json_array_length(F.concat(F.lit("["), payload, F.lit(",0]")))
+    flagged = parsed.isNull() | parsed[CORRUPT_FIELD].isNotNull()
+    return ~elements.eqNullSafe(2) | (flagged & F.try_parse_json(payload).isNull())
 
 
 def parse_feed(snapshots: DataFrame) -> DataFrame:
     """Add ``status``, ``reason``, window bounds, ``n_events`` and ``events``.
 
-    reason is ``null`` (no payload), ``empty`` (blank), ``corrupt`` (not a
-    JSON object) or ``no_events`` (events missing, null or empty).
+    reason is ``null`` (no payload), ``empty`` (blank), ``corrupt`` (not
+    valid JSON) or ``no_events`` (events missing, null or empty).
     """
     payload = F.col("payload")
     parsed = F.from_json(payload, FEED_PAYLOAD, _JSON_OPTIONS)
-    df = snapshots.select("file_name", "landed_at", payload, parsed.alias("_p"))
+    df = snapshots.select("file_name", "landed_at", payload, parsed.alias("_p")).withColumn(
+        "_not_json", _not_json(payload, F.col("_p"))
+    )
     data = F.col("_p.feed_data")
     is_blank = payload.rlike(r"^\s*$")
-    # Not a JSON object at all; an object without feed_data has no events.
-    corrupt = F.col("_p").isNull() | F.col(f"_p.{CORRUPT_FIELD}").isNotNull()
+    corrupt = F.col("_not_json")
     events = data["events"]
     reason = (
         F.when(payload.isNull(), F.lit("null"))
@@ -37,9 +51,8 @@ def parse_feed(snapshots: DataFrame) -> DataFrame:
     )
     parsed_ok = payload.isNotNull() & ~is_blank & ~corrupt
 
-    def epoch(field: str):
-        text = data[field]
-        return F.when(parsed_ok & text.rlike(r"^-?[0-9]+$"), F.timestamp_seconds(text.try_cast("bigint")))
+    def epoch(field: str) -> Column:
+        return F.when(parsed_ok, epoch_text_to_timestamp(data[field]))
 
     return df.select(
         "file_name",

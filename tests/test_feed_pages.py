@@ -11,7 +11,10 @@ from html.parser import HTMLParser
 import pandas as pd
 import pytest
 
+from salestrends.functions.money import cents
+from salestrends.operators.feed import feed_first_item
 from salestrends.plans import feed as jobs
+from salestrends.sources.feed import ok_files, parse_feed
 from tests.conftest import tables_dir
 
 SCALES = ["sf0.01", "odd"]
@@ -31,7 +34,7 @@ def classify(payload):
     except ValueError:
         return "rejected", "corrupt", None
     if not isinstance(doc, dict) or not isinstance(doc.get("feed_data"), dict):
-        return "rejected", "corrupt", None
+        return "rejected", "no_events", None
     events = doc["feed_data"].get("events")
     if not events:
         return "rejected", "no_events", doc
@@ -55,6 +58,40 @@ def test_feed_scan(spark, scale):
     assert got == want
 
 
+def test_odd_payloads_keep_the_other_files(spark):
+    # Made-up payloads: one deliberate fault each.
+    event = '{"utc_date": 1.5, "items": [{"item_type": "a", "url": "u", "amount_paid_usd": %s}]}'
+    good = '{"feed_data": {"start_date": %s, "events": [' + event + "]}}"
+    payloads = {
+        "good": good % (1749945600, 2.5),
+        "price_text": good % (1749945600, '"dear"'),
+        "huge_price": good % (1749945600, "1e30"),
+        "microseconds": good % (1749945600000000, 2.5),
+        "trailing": good % (1749945600, 2.5) + " and more",
+        "single_quotes": (good % (1749945600, 2.5)).replace('"', "'"),
+        "array": "[1, 2]",
+        "cut": '{"feed_data": {',
+    }
+    rows = [(name, dt.datetime(2025, 6, 15), payload) for name, payload in payloads.items()]
+    parsed = parse_feed(spark.createDataFrame(rows, "file_name string, landed_at timestamp, payload string"))
+    got = {r.file_name: r for r in parsed.collect()}
+    assert {name: r.reason for name, r in got.items()} == {
+        "good": None,
+        "price_text": None,
+        "huge_price": None,
+        "microseconds": None,
+        "trailing": "corrupt",
+        "single_quotes": "corrupt",
+        "array": "no_events",
+        "cut": "corrupt",
+    }
+    assert got["microseconds"].start_date is None and got["good"].start_date is not None
+    assert got["price_text"].start_text == "1749945600"
+    sold = feed_first_item(ok_files(parsed)).select("file_name", "url", cents("amount_paid_usd").alias("price")).collect()
+    prices = {r.file_name: r.price for r in sold if r.url == "u"}
+    assert prices == {"good": Decimal("2.50"), "price_text": None, "huge_price": None, "microseconds": Decimal("2.50")}
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_feed_items(spark, scale):
     folder = tables_dir(scale)

@@ -46,10 +46,12 @@ def test_genre_title_case_is_idempotent(spark):
 
 
 def test_normalize_url(spark):
-    rows = one_col(spark, ["http://example.com", "//example.com", "https://a.b/c", "HTTP://x"]).select(
+    rows = one_col(spark, ["http://shop.test/a?b=1", "//label.shop.test/album/x", "https://a.b/c", "HTTP://x"]).select(
         text.normalize_url(F.col("v")).alias("u")
     ).collect()
-    assert [r.u for r in rows] == ["http://example.com", "https://example.com", "https://a.b/c", "https:HTTP://x"]
+    assert [r.u for r in rows] == [
+        "http://shop.test/a?b=1", "https://label.shop.test/album/x", "https://a.b/c", "https:HTTP://x"
+    ]
 
 
 def test_email_rules(spark):
@@ -70,20 +72,25 @@ def test_email_rules(spark):
 
 
 def test_epoch_and_dmy(spark):
-    rows = one_col(spark, ["1633036800", "invalid", "1.5", None, "-86400"]).select(
+    rows = one_col(spark, ["951782400", "soon", "1.5", None, "-86400", "1749945600000000", "9" * 30]).select(
         "v", dates.epoch_text_to_dmy(F.col("v")).alias("d")
     ).collect()
     assert {r.v: r.d for r in rows} == {
-        "1633036800": "30-09-2021", "invalid": None, "1.5": None, None: None, "-86400": "31-12-1969"
+        "951782400": "29-02-2000",
+        "soon": None,
+        "1.5": None,
+        None: None,
+        "-86400": "31-12-1969",
+        "1749945600000000": None,
+        "9" * 30: None,
     }
-    rows = one_col(spark, ["01-10-2021", "31-12-2020", "1 October 2021", "32-01-2021", "01-13-2021", "", " 01-10-2021", "1-2-2021"]).select(
+    rows = one_col(spark, ["29-02-2024", "29-02-2023", "7-8-1999", "7/8/1999", "00-05-2024", "05-00-2024", "", "07-08-1999 "]).select(
         "v", dates.parse_dmy(F.col("v")).alias("d")
     ).collect()
     got = {r.v: r.d for r in rows}
-    assert got["01-10-2021"] == dt.date(2021, 10, 1)
-    assert got["31-12-2020"] == dt.date(2020, 12, 31)
-    assert got["1-2-2021"] == dt.date(2021, 2, 1)
-    for bad in ("1 October 2021", "32-01-2021", "01-13-2021", "", " 01-10-2021"):
+    assert got["29-02-2024"] == dt.date(2024, 2, 29)
+    assert got["7-8-1999"] == dt.date(1999, 8, 7)
+    for bad in ("29-02-2023", "7/8/1999", "00-05-2024", "05-00-2024", "", "07-08-1999 "):
         assert got[bad] is None
 
 
@@ -120,6 +127,27 @@ def test_html_fields(spark):
     assert tuple(row)[2:] == (42, "album")
 
 
+def test_html_decoys(spark):
+    # Made-up markup: comment openers in scripts, scripts in comments, ">" in attributes.
+    page = (
+        "<script>var open = '<!--';</script> album id 1 <a title='a > b' class=\"tag\">one</a>"
+        "<!-- <script> track id 5 --><a class='tag'>two</a><a title=\" class='tag'\" href='x'>no</a>"
+        "<meta name='description' data-x='y' content='5 > 4, released 3 March 2022'>"
+        "<script>/* <!-- album id 8 --> */</script>"
+    )
+    row = one_col(spark, [page]).select(
+        html.tag_texts(F.col("v")).alias("tags"),
+        html.meta_description(F.col("v")).alias("description"),
+        *html.comment_item_id(F.col("v")),
+    ).first()
+    assert tuple(row) == (["one", "two"], "5 > 4, released 3 March 2022", 5, "track")
+
+
+def test_prices_out_of_range_are_null(spark):
+    rows = one_col(spark, [1e30, float("inf"), float("nan"), -1e30], "v double").select(cents("v").alias("c")).collect()
+    assert [r.c for r in rows] == [None] * 4
+
+
 def test_cents_round_half_up(spark):
     rows = one_col(spark, [2.675, 0.125, 1.005, 3.14159, 0.0], "v double").select(cents("v").alias("c")).collect()
     assert [str(r.c) for r in rows] == ["2.68", "0.13", "1.01", "3.14", "0.00"]
@@ -210,7 +238,7 @@ def test_feed_payload_verdicts(spark):
         "null": ("rejected", "null", 0, None),
         "blank": ("rejected", "empty", 0, None),
         "truncated": ("rejected", "corrupt", 0, None),
-        "array": ("rejected", "corrupt", 0, None),
+        "array": ("rejected", "no_events", 0, None),
         "no_feed_data": ("rejected", "no_events", 0, None),
         "empty_events": ("rejected", "no_events", 0, start),
         "ok": ("ok", None, 1, start),
