@@ -7,7 +7,7 @@ before anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salestrends.functions.money import amount, price_cents, zero_total
@@ -66,36 +66,60 @@ def day_facts(sale: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def day_facts_from_rollup(rollup: DataFrame, *keys: str) -> DataFrame:
-    """The same as :func:`day_facts`, re-aggregated from the hourly rollup."""
+def report_facts(sale: DataFrame) -> DataFrame:
+    """Units and cents by day and release, by day and country, and by day and hour.
+
+    One scan of the sales makes all three groupings, marked by ``facet``
+    (``release_id``, ``country_id`` or ``hour``).  Each grows with the days
+    and one dimension only, so the result stays far smaller than the sales.
+    """
+    facets = {0b011: "release_id", 0b101: "country_id", 0b110: "hour"}
+    keys = list(facets.values())
     return (
-        rollup.select(sale_day("hour_start").alias("sale_day"), *keys, "units", "cents")
-        .groupBy("sale_day", *keys)
-        .agg(F.sum("units").alias("units"), F.sum("cents").alias("cents"))
+        sale.where(F.col("sale_date").isNotNull())
+        .select(
+            sale_day().alias("sale_day"),
+            "release_id",
+            "country_id",
+            F.hour("sale_date").alias("hour"),
+            price_cents("sale_price").alias("price"),
+        )
+        .groupingSets([["sale_day", key] for key in keys], "sale_day", *keys)
+        .agg(F.grouping_id().alias("grouping"), F.count(F.lit(1)).alias("units"), F.sum("price").alias("cents"))
+        .withColumn("facet", F.coalesce(*[F.when(F.col("grouping") == bits, F.lit(key)) for bits, key in facets.items()]))
+        .drop("grouping")
     )
 
 
-def day_spine(day_rows: DataFrame, day_col: str = "sale_day") -> DataFrame:
-    """Every calendar day from the first to the last day present in ``day_rows``."""
-    bounds = day_rows.agg(F.min(day_col).alias("lo"), F.max(day_col).alias("hi"))
-    return bounds.where(F.col("lo").isNotNull()).select(F.explode(F.sequence("lo", "hi")).alias(day_col))
+def facts_by(facts: DataFrame, facet: str) -> DataFrame:
+    """``(sale_day, <facet>, units, cents)`` of :func:`report_facts`."""
+    return facts.where(F.col("facet") == facet).select("sale_day", facet, "units", "cents")
+
+
+def day_facts_of(facts: DataFrame) -> DataFrame:
+    """``(sale_day, units, cents)`` of :func:`report_facts`."""
+    return facts_by(facts, "hour").groupBy("sale_day").agg(F.sum("units").alias("units"), F.sum("cents").alias("cents"))
 
 
 def daily_totals(day_totals: DataFrame) -> DataFrame:
     """Transactions and revenue for every day between the first and last sale day.
 
     ``day_totals`` is ``(sale_day, units, cents)`` for days with sales;
-    empty days get 0 and 0.00.
+    empty days get 0 and 0.00.  Each day also stands for the empty days up to
+    the next one.  The window holds one row per calendar day, not sales.
     """
-    per_day = day_totals.select("sale_day", "units", "cents")
-    return (
-        day_spine(per_day)
-        .join(per_day, "sale_day", "left")
-        .select(
-            "sale_day",
-            F.coalesce("units", F.lit(0)).cast("bigint").alias("transactions"),
-            F.coalesce(amount("cents"), zero_total()).alias("revenue"),
-        )
+    following = F.lead("sale_day").over(Window.orderBy("sale_day"))
+    until = F.coalesce(F.date_sub(following, 1), F.col("sale_day"))
+    days = (
+        day_totals.where(F.col("sale_day").isNotNull())
+        .select("sale_day", "units", "cents", until.alias("until"))
+        .select(F.explode(F.sequence("sale_day", "until")).alias("day"), "sale_day", "units", "cents")
+    )
+    sold = F.col("day") == F.col("sale_day")
+    return days.select(
+        F.col("day").alias("sale_day"),
+        F.when(sold, F.col("units")).otherwise(F.lit(0)).cast("bigint").alias("transactions"),
+        F.coalesce(F.when(sold, amount("cents")), zero_total()).alias("revenue"),
     )
 
 
@@ -108,14 +132,6 @@ def revenue_by_hour(sale: DataFrame) -> DataFrame:
     )
 
 
-def revenue_by_hour_from_rollup(rollup: DataFrame) -> DataFrame:
-    return (
-        rollup.select(sale_day("hour_start").alias("sale_day"), F.hour("hour_start").alias("hour"), "cents")
-        .groupBy("sale_day", "hour")
-        .agg(amount(F.sum("cents")).alias("revenue"))
-    )
-
-
 def units_by_hour(sale: DataFrame) -> DataFrame:
     """Sale count per clock hour; a sale exactly on the hour starts that hour."""
     return (

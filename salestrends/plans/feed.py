@@ -153,10 +153,9 @@ def drop_counts(parsed: DataFrame, enriched: DataFrame) -> DataFrame:
 def clean_sales_counted(parsed: DataFrame, release_pages: DataFrame, places: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(clean sales, drop counts)`` from one pass over the feed and the pages.
 
-    The parsed feed and the page-enriched sales are checkpointed, so the
-    counts do not parse the feed or read the pages a second time.
+    ``parsed`` is read more than once, so it should be checkpointed; the
+    page-enriched sales are.
     """
-    parsed = parsed.checkpoint()
     enriched = feed.enrich_with_pages(backfilled_from(parsed), pages.page_attributes(release_pages, places)).checkpoint()
     return feed.clean_enriched(enriched), drop_counts(parsed, enriched)
 
@@ -164,7 +163,7 @@ def clean_sales_counted(parsed: DataFrame, release_pages: DataFrame, places: Dat
 def clean_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean sales; the counts of dropped events are written next to the run."""
     t = _tables(spark, tables_dir)
-    clean, dropped = clean_sales_counted(parsed_feed(t), t.release_pages, t.places)
+    clean, dropped = clean_sales_counted(parsed_feed(t).checkpoint(), t.release_pages, t.places)
     dropped.write.mode("overwrite").parquet(f"{new_run_dir(spark, 'clean_sales')}/dropped")
     return clean
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # Raw inputs and warehouse tables as landed in a table folder.
 RAW_TABLES = ("feed_snapshots", "release_pages", "places", "subscription_requests")
@@ -40,6 +41,20 @@ class Tables:
         return self._cache[name]
 
 
+def read_if_written(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``; None if nothing has been written there.
+
+    Any other fault, such as a folder that may not be read, is raised.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    try:
+        return reader.parquet(path)
+    except AnalysisException as fault:
+        if fault.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a table of the folder as a stream of Parquet files.
 

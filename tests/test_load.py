@@ -79,6 +79,41 @@ def test_reload_adds_nothing(loaded, spark):
     assert again.sales.count() == len(sales)
 
 
+def test_smaller_reload_leaves_no_old_sales(loaded, spark):
+    folder, clean, _store, _added, _sales = loaded
+    store = Warehouse(spark, f"{new_run_dir(spark, 'reload-test')}/warehouse", base=folder)
+    rows = feed.clean_sales_job(spark, folder).checkpoint()
+    first = ingest.load_clean_sales(store, rows, "b1").sales.toPandas()
+    day = first.sale_date.dt.date.min()
+    ingest.load_clean_sales(store, rows.where(F.to_date("sale_date") == F.lit(day)), "b1")
+    kept = store.own("sale").toPandas()
+    assert set(kept.sale_day) == {day}
+    assert len(kept) == (first.sale_date.dt.date == day).sum()
+    rejected = spark.read.parquet(f"{store.root}/_rejects/b1")
+    unpriced = rows.where((F.to_date("sale_date") == F.lit(day)) & F.col("amount_paid_usd").isNull()).count()
+    assert rejected.where("reason = 'null_price'").count() == unpriced
+
+
+def test_sale_ids_stay_unique_after_a_load_that_stopped_early(loaded, spark, monkeypatch):
+    folder, _clean, _store, _added, _sales = loaded
+    store = Warehouse(spark, f"{new_run_dir(spark, 'crash-test')}/warehouse", base=folder)
+    rows = feed.clean_sales_job(spark, folder).checkpoint()
+    write = store.write_sales
+
+    def write_and_stop(sales, batch_id):
+        write(sales, batch_id)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(store, "write_sales", write_and_stop)
+    with pytest.raises(RuntimeError, match="stopped"):
+        ingest.load_clean_sales(store, rows, "b1")
+    monkeypatch.setattr(store, "write_sales", write)
+    ingest.load_clean_sales(store, rows, "b2")
+    own = store.own("sale")
+    assert own.select("batch_id").distinct().count() == 2
+    assert own.groupBy("sale_id").count().where("count > 1").count() == 0
+
+
 def test_bridge_deduplicated_after_title_case(loaded, spark):
     folder, clean, store, added, sales = loaded
     bridge = store.table("release_genre")

@@ -57,7 +57,7 @@ def test_period_bounds_reach_the_scan(spark):
 def test_archive_range_prunes_partitions(spark):
     t = Tables(spark, tables_dir("sf0.001"))
     path = f"{new_run_dir(spark, 'plan-test')}/archive"
-    archive.write_reports(reporting.archived_report_rows(t), path)
+    archive.write_reports(reporting.archived_report_rows(t, t.sale), path)
     df = archive.reports_between(spark, path, "2025-06-08", "2025-06-14")
     assert "PartitionFilters: [isnotnull(report_date" in plan_of(df)
 
