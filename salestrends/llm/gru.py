@@ -139,31 +139,41 @@ class GatedModel:
         return [found[start : start + len(text), lane] for text, lane, start in zip(texts, lanes, starts, strict=True)]
 
 
+def row_sums(x: np.ndarray) -> np.ndarray:
+    """As ``x.sum(axis=1)``, several times faster for short rows."""
+    return x @ np.ones(x.shape[1], x.dtype)
+
+
 def _log_softmax(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     """Of each row's chosen entry; leaves numbers in proportion to the softmax in ``logits``."""
     logits -= logits.max(axis=1)[:, None]
     picked = logits[np.arange(len(chosen)), chosen]
     np.exp(logits, out=logits)
-    return picked - np.log(logits.sum(axis=1))
+    return picked - np.log(row_sums(logits))
 
 
 def _less_expected(softmax: np.ndarray, chosen: np.ndarray) -> None:
     """Turn what ``_log_softmax`` left into the gradient of the chosen entries' log probability."""
-    softmax /= -softmax.sum(axis=1)[:, None]
+    softmax *= (-1 / row_sums(softmax))[:, None]
     softmax[np.arange(len(chosen)), chosen] += 1
 
 
 def pack_lanes(lengths: list[int], lanes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A lane and a start for each text, and the lanes' lengths, the longest lane first.
 
-    The longest texts go first, each to the emptiest lane.
+    The longest texts are dealt first, each to the emptiest lane; within a lane
+    texts keep their order, so that training doesn't go from long to short.
     """
     heap = [(0, lane) for lane in range(min(lanes, len(lengths)))]
     own, starts = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
     for n in sorted(range(len(lengths)), key=lambda n: -lengths[n]):
         start, lane = heap[0]
-        own[n], starts[n] = lane, start
+        own[n] = lane
         heapq.heapreplace(heap, (start + lengths[n], lane))
+    filled = [0] * len(heap)
+    for n, lane in enumerate(own.tolist()):
+        starts[n] = filled[lane]
+        filled[lane] += lengths[n]
     full = sorted(heap, reverse=True)
     place = np.argsort([lane for _, lane in full]) if full else own
     return place[own] if full else own, starts, np.array([size for size, _ in full], np.int64)
@@ -176,20 +186,41 @@ class Trainer:
         self.model, self.rate, self.steps = model, rate, 0
         self.moments = [(np.zeros_like(p), np.zeros_like(p)) for p in model.parameters()]
 
-    def stretch(self, tokens: np.ndarray, known: np.ndarray) -> None:
-        """Learn from lanes of tokens (one column each); ``known`` marks the tokens that are there to predict."""
-        state = np.zeros((tokens.shape[1], HIDDEN), "f4")
-        for first in range(0, len(tokens) - 1, TRUNCATED):
-            last = min(first + TRUNCATED, len(tokens) - 1)
-            state = self.window(state, tokens[first : last + 1], known[first + 1 : last + 1])
+    def learn(self, texts: list[np.ndarray], end: int) -> None:
+        """Learn from every token of whole texts.
+
+        Texts follow each other in lanes, as in scoring: the state is carried
+        from window to window and cleared where a text begins.  There are only as
+        many lanes as can be filled to the length of the longest text: steps from
+        the few lanes left at its end would fit the network to that text alone.
+        """
+        sizes = [len(x) for x in texts]
+        lanes, starts, lengths = pack_lanes(sizes, min(LANES, sum(sizes) // max(sizes)))
+        # One lane after the other, each with an end before its first text.
+        firsts = np.cumsum(lengths + 1) - lengths - 1
+        tokens = np.full(int((lengths + 1).sum()), end, np.int16)
+        begins = np.zeros(len(tokens), bool)
+        for text, at in zip(texts, firsts[lanes] + starts, strict=True):
+            tokens[at + 1 : at + 1 + len(text)] = text
+            begins[at] = True
+        length = int(lengths.max())
+        state = np.zeros((len(lengths), HIDDEN), "f4")
+        for first in range(0, length, TRUNCATED):
+            busy = int(np.count_nonzero(lengths > first))
+            steps = np.arange(first, min(first + TRUNCATED, length) + 1)[:, None]
+            at = firsts[:busy] + np.minimum(steps, lengths[:busy])
+            state = self.window(state[:busy], tokens[at], begins[at[:-1]], steps[1:] <= lengths[:busy])
 
-    def window(self, state: np.ndarray, tokens: np.ndarray, known: np.ndarray) -> np.ndarray:
+    def window(self, state: np.ndarray, tokens: np.ndarray, begins: np.ndarray, known: np.ndarray) -> np.ndarray:
+        """One step from lanes of tokens (a column each), and the state after them.
+
+        ``begins`` marks the tokens before which the state is cleared, ``known``
+        the places after the first that hold a token to predict.
+        """
         model, steps = self.model, len(tokens) - 1
-        if not known.any():
-            return state
         states, memory = np.empty((steps, *state.shape), "f4"), []
         for at in range(steps):
-            state, kept = model.step(state, tokens[at])
+            state, kept = model.step(state * ~begins[at, :, None], tokens[at])
             states[at] = state
             memory.append(kept)
         gradients = [np.zeros_like(p) for p in model.parameters()]
@@ -205,10 +236,10 @@ class Trainer:
             to_new = back * (1 - hold) * (1 - new**2)
             to_hold = back * (before - new) * hold * (1 - hold)
             to_reset = to_new * kept * reset * (1 - reset)
-            to_inputs[at] = np.hstack([to_reset, to_hold, to_new])
-            to_kept = np.hstack([to_reset, to_hold, to_new * reset])
+            np.concatenate([to_reset, to_hold, to_new], axis=1, out=to_inputs[at])
+            to_kept = np.concatenate([to_reset, to_hold, to_new * reset], axis=1)
             gradients[1] += before.T @ to_kept
-            back = back * hold + to_kept @ model.recurrent.T
+            back = (back * hold + to_kept @ model.recurrent.T) * ~begins[at, :, None]
         given = tokens[:-1].ravel()
         order = np.argsort(given, kind="stable")
         used, firsts = np.unique(given[order], return_index=True)

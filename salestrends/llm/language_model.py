@@ -39,9 +39,6 @@ SHARED_WORDS = 1 << 18
 # Distinct words that a task counts before it passes the counts on.
 COUNTED = 400_000
 BATCH_BYTES = 32 << 20
-# Words of each document that the network learns from in one pass, and texts that it reads side by side.
-STRETCH = 32
-TRAINED_TOGETHER = 256
 # Steps that each task takes at least, going over its documents again.
 LEAST_STEPS = 24
 PASSES = 2
@@ -137,30 +134,29 @@ def read_vocabulary(counts: DataFrame) -> Vocabulary:
 
 
 def train(docs: DataFrame, vocabulary: Vocabulary) -> GatedModel:
-    """A network trained on a stretch of every document in each pass."""
+    """A network trained on every document from start to end in each pass."""
     spark = docs.sparkSession
     counts = np.zeros(WORDS + RARE_CLASSES)
     counts[: len(vocabulary.counts[:WORDS])] = vocabulary.counts[:WORDS]
     counts[WORDS:] = np.round(vocabulary.endings)
     model = GatedModel.untrained(counts)
     shared_words = spark.sparkContext.broadcast(vocabulary)
-    for number in range(PASSES):
+    for _ in range(PASSES):
         shared = spark.sparkContext.broadcast(model)
 
-        def learn(batches: Iterable[pa.RecordBatch], number=number, shared=shared) -> Iterator[pa.RecordBatch]:
-            vocabulary, stretches = shared_words.value, []
-            for batch in batches:
-                for raw in texts(batch):
-                    words = [END, *spaced_words(raw), END]
-                    # The first pass learns from the beginning, the next from the middle.
-                    start = number * max(len(words) - STRETCH - 1, 0) // PASSES
-                    stretches.append(vocabulary.tokens(words[start : start + STRETCH + 1])[1].astype(np.int16))
-            if stretches:
-                trainer = Trainer(shared.value)
-                while trainer.steps < LEAST_STEPS:
-                    for first in range(0, len(stretches), TRAINED_TOGETHER):
-                        trainer.stretch(*side_by_side(stretches[first : first + TRAINED_TOGETHER]))
-                yield weights_row(len(stretches), trainer.model.parameters())
+        def learn(batches: Iterable[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            vocabulary, trainer, n, again = shared_words.value, Trainer(shared.value), 0, []
+            for part in byte_batches((raw for batch in batches for raw in texts(batch)), BATCH_BYTES):
+                read = [vocabulary.tokens([*spaced_words(raw), END])[1].astype(np.int16) for raw in part]
+                trainer.learn(read, 0)
+                n += len(read)
+                # Only a task with few texts has to keep them.
+                again = [*again, read] if trainer.steps < LEAST_STEPS else []
+            while again and trainer.steps < LEAST_STEPS:
+                for read in again:
+                    trainer.learn(read, 0)
+            if n:
+                yield weights_row(n, trainer.model.parameters())
 
         trained = docs.select("text").mapInArrow(learn, "n bigint, weights binary")
         averages = trained.repartition(16).mapInArrow(averaged, "n bigint, weights binary")
@@ -174,15 +170,6 @@ def train(docs: DataFrame, vocabulary: Vocabulary) -> GatedModel:
     return model
 
 
-def side_by_side(stretches: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Stretches as the columns of a table, and where it holds a token to predict."""
-    lengths = np.array([len(x) for x in stretches])
-    known = np.arange(STRETCH + 1)[:, None] < lengths
-    tokens = np.zeros(known.shape, np.int64)
-    tokens.T[known.T] = np.concatenate(stretches)
-    return tokens, known
-
-
 def weights_row(n: int, parameters: list[np.ndarray]) -> pa.RecordBatch:
     flat = np.concatenate([p.ravel() for p in parameters]).astype("f4")
     return pa.RecordBatch.from_arrays([pa.array([n]), pa.array([flat.tobytes()], pa.binary())], ["n", "weights"])

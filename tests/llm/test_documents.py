@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from salestrends.llm.contamination import find_passages
+from salestrends.llm.gru import HIDDEN, RARE_CLASSES, TRUNCATED, WORDS, GatedModel, Trainer
 from salestrends.llm.huffman import STRIDE, Code, code_lengths
 from salestrends.llm.labelled import fold_of
 from salestrends.llm.language_model import score_documents
@@ -156,6 +157,33 @@ def test_likelihood_beats_word_frequency(spark):
     assert held.score.sum() > held.base_score.sum() and found.n_tokens[998] == 1 and (found.score < 0).all()
 
 
+def test_likelihood_learns_from_the_ends_of_long_texts(spark):
+    rng = np.random.default_rng(4)
+    # Any word follows any other, until "w0 w1" is repeated to the end.
+    texts = [" ".join([*(f"w{n}" for n in rng.integers(0, 20, 160)), *["w0", "w1"] * 20]) for _ in range(300)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string")
+    found = score_documents(docs, F.col("doc_id") % 5 != 1, new_run_dir(spark, "test")).where("doc_id % 5 = 1").toPandas()
+    assert (found.score - found.base_score).mean() > 10
+
+
+def test_training_reads_whole_texts_with_one_state():
+    class Watched(Trainer):
+        def window(self, state, tokens, begins, known):
+            seen.append((state, tokens, known))
+            return super().window(state, tokens, begins, known)
+
+    rng, seen = np.random.default_rng(5), []
+    model = GatedModel.untrained(np.ones(WORDS + RARE_CLASSES))
+    texts = [np.append(rng.integers(1, WORDS, n), 0) for n in (3 * TRUNCATED, 5, 0, 2 * TRUNCATED + 7, 40)]
+    Watched(model, rate=0).learn(texts, 0)
+    learned = np.concatenate([tokens[1:][known] for _, tokens, known in seen])
+    assert sorted(learned) == sorted(np.concatenate(texts))
+    state = np.zeros((1, HIDDEN), "f4")
+    for token in [0, *texts[0][: TRUNCATED - 1]]:
+        state, _ = model.step(state, np.array([token]))
+    assert np.isclose(seen[1][0], state, atol=1e-5).all(axis=1).any()
+
+
 def test_folds_follow_the_ids_checksum(spark):
     for row in spark.range(20).select("id", fold_of("id").alias("fold")).collect():
         assert row.fold == zlib.crc32(str(row.id).encode()) % 5
