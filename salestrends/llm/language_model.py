@@ -40,7 +40,7 @@ SHARED_WORDS = 1 << 18
 COUNTED = 400_000
 BATCH_BYTES = 32 << 20
 # Steps that each task takes at least, going over its documents again.
-LEAST_STEPS = 24
+LEAST_STEPS = 60
 PASSES = 2
 LN10 = math.log(10)
 

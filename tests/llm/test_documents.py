@@ -166,6 +166,14 @@ def test_likelihood_learns_from_the_ends_of_long_texts(spark):
     assert (found.score - found.base_score).mean() > 10
 
 
+def test_likelihood_learns_enough_from_few_texts(spark):
+    # Each text counts through the same circle of words from another place.
+    texts = [" ".join(f"w{(first + n) % 20}" for n in range(20)) for first in np.random.default_rng(6).integers(0, 20, 100)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string").coalesce(1)
+    found = score_documents(docs, F.col("doc_id") % 5 != 1, new_run_dir(spark, "test")).where("doc_id % 5 = 1").toPandas()
+    assert found.score.mean() > -4
+
+
 def test_training_reads_whole_texts_with_one_state():
     class Watched(Trainer):
         def window(self, state, tokens, begins, known):
