@@ -135,9 +135,12 @@ class Extractor:
 
 
 def training_pages(pages: DataFrame, most: int = TRAINING_PAGES, longest: int = TRAINING_BYTES) -> list[str]:
-    """At most ``most`` pages of up to ``longest`` bytes, drawn by a hash of their content."""
-    fits = pages.select("html").where(F.octet_length("html").between(1, longest))
-    return [row.html for row in fits.orderBy(F.xxhash64("html"), "html").limit(most).collect()]
+    """At most ``most`` different pages of up to ``longest`` bytes, those whose content has the smallest hash."""
+    fits = pages.select("html", F.xxhash64("html").alias("hash")).where(F.octet_length("html").between(1, longest))
+    # The hashes are drawn first, so that no page but the chosen ones reaches the driver.
+    drawn = [row.hash for row in fits.select("hash").distinct().orderBy("hash").limit(most).collect()]
+    chosen = fits.where(F.col("hash") <= max(drawn, default=0)).groupBy("hash").agg(F.min("html").alias("html"))
+    return [row.html for row in chosen.orderBy("hash").limit(most).collect()]
 
 
 def extract_text(pages: DataFrame, model: ChainField) -> DataFrame:
