@@ -163,7 +163,9 @@ def collocations(docs: DataFrame, folder: str, least: int = 30, share: int = 80,
     ``folder`` is a new folder that all executors share.
     """
     spark = docs.sparkSession
-    counted_runs(docs).write.option("compression", "zstd").parquet(f"{folder}/runs")
+    # This format writes what a sorted value adds to the one before it.
+    streams = counted_runs(docs).write.option("parquet.writer.version", "PARQUET_2_0")
+    streams.option("compression", "zstd").parquet(f"{folder}/runs")
     runs = spark.read.parquet(f"{folder}/runs")
     totals = runs.groupBy("lang").agg(F.sum("n").alias("total"))
     found = phrase_counts(runs, least)
