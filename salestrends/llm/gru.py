@@ -8,6 +8,7 @@ the network predicts the class, then the token within it.  A number from
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,8 +22,8 @@ HIDDEN = 32
 WINDOW = 128
 TRUNCATED = 32
 # Rows whose class probabilities are worked out at once, to stay in the processor's cache.
-CHUNK = 1024
-LANES = 256
+CHUNK = 2048
+LANES = 512
 ABSENT = -30.0
 
 
@@ -114,29 +115,19 @@ class GatedModel:
         carried from window to window and cleared where a text begins.  Lanes
         are in order of length, so those that are through can be left out.
         """
-        lanes, starts, lengths = pack_lanes([len(x) for x in texts], LANES)
-        length = int(lengths.max(initial=0))
-        tokens = np.full((length + 1, len(lengths)), end)
-        begins = np.zeros(tokens.shape, bool)
-        for text, lane, start in zip(texts, lanes, starts, strict=True):
-            tokens[start + 1 : start + 1 + len(text), lane] = text
-            begins[start, lane] = True
-        found = np.empty((length, tokens.shape[1]), "f4")
-        state = np.zeros((tokens.shape[1], HIDDEN), "f4")
-        for first in range(0, length, WINDOW):
-            last = min(first + WINDOW, length)
-            busy = int(np.count_nonzero(lengths > first))
-            state = state[:busy]
-            states = np.empty((last - first, busy, HIDDEN), "f4")
-            for at in range(first, last):
+        lanes = Lanes.of(texts, LANES, end)
+        found = np.zeros(len(lanes.tokens), "f4")
+        state = np.zeros((len(lanes.lengths), HIDDEN), "f4")
+        for at, known in lanes.windows(WINDOW):
+            state = state[: at.shape[1]]
+            states = np.empty((len(at) - 1, *state.shape), "f4")
+            for n in range(len(at) - 1):
                 # The token before a text is the end of the text before it.
-                state = state * ~begins[at, :busy, None]
-                state, _ = self.step(state, tokens[at, :busy])
-                states[at - first] = state
-            targets = tokens[first + 1 : last + 1, :busy].ravel()
-            scores = self.log_probabilities(states.reshape(-1, HIDDEN), targets)
-            found[first:last, :busy] = scores.reshape(last - first, busy)
-        return [found[start : start + len(text), lane] for text, lane, start in zip(texts, lanes, starts, strict=True)]
+                state, _ = self.step(state * ~lanes.begins[at[n], None], lanes.tokens[at[n]])
+                states[n] = state
+            places = at[1:][known]
+            found[places] = self.log_probabilities(states[known], lanes.tokens[places])
+        return [found[start : start + len(text)] for text, start in zip(texts, lanes.starts, strict=True)]
 
 
 def row_sums(x: np.ndarray) -> np.ndarray:
@@ -179,6 +170,37 @@ def pack_lanes(lengths: list[int], lanes: int) -> tuple[np.ndarray, np.ndarray,
     return place[own] if full else own, starts, np.array([size for size, _ in full], np.int64)
 
 
+@dataclass
+class Lanes:
+    """Texts in lanes that lie one after the other in memory, each with an end before its first text."""
+
+    tokens: np.ndarray
+    begins: np.ndarray
+    starts: np.ndarray
+    firsts: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def of(cls, texts: list[np.ndarray], lanes: int, end: int) -> Lanes:
+        own, starts, lengths = pack_lanes([len(x) for x in texts], lanes)
+        firsts = np.cumsum(lengths + 1) - lengths - 1
+        tokens = np.full(int((lengths + 1).sum()), end, np.int16)
+        begins = np.zeros(len(tokens), bool)
+        starts = firsts[own] + starts + 1
+        for text, at in zip(texts, starts, strict=True):
+            tokens[at : at + len(text)] = text
+            begins[at - 1] = True
+        return cls(tokens, begins, starts, firsts, lengths)
+
+    def windows(self, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Places of the busy lanes' next tokens, a column each, and which of them but the first hold one."""
+        length = int(self.lengths.max(initial=0))
+        for first in range(0, length, size):
+            busy = int(np.count_nonzero(self.lengths > first))
+            steps = np.arange(first, min(first + size, length) + 1)[:, None]
+            yield self.firsts[:busy] + np.minimum(steps, self.lengths[:busy]), steps[1:] <= self.lengths[:busy]
+
+
 class Trainer:
     """Truncated backpropagation through time, with Adam steps."""
 
@@ -195,21 +217,10 @@ class Trainer:
         the few lanes left at its end would fit the network to that text alone.
         """
         sizes = [len(x) for x in texts]
-        lanes, starts, lengths = pack_lanes(sizes, min(LANES, sum(sizes) // max(sizes)))
-        # One lane after the other, each with an end before its first text.
-        firsts = np.cumsum(lengths + 1) - lengths - 1
-        tokens = np.full(int((lengths + 1).sum()), end, np.int16)
-        begins = np.zeros(len(tokens), bool)
-        for text, at in zip(texts, firsts[lanes] + starts, strict=True):
-            tokens[at + 1 : at + 1 + len(text)] = text
-            begins[at] = True
-        length = int(lengths.max())
-        state = np.zeros((len(lengths), HIDDEN), "f4")
-        for first in range(0, length, TRUNCATED):
-            busy = int(np.count_nonzero(lengths > first))
-            steps = np.arange(first, min(first + TRUNCATED, length) + 1)[:, None]
-            at = firsts[:busy] + np.minimum(steps, lengths[:busy])
-            state = self.window(state[:busy], tokens[at], begins[at[:-1]], steps[1:] <= lengths[:busy])
+        lanes = Lanes.of(texts, min(LANES, sum(sizes) // max(sizes)), end)
+        state = np.zeros((len(lanes.lengths), HIDDEN), "f4")
+        for at, known in lanes.windows(TRUNCATED):
+            state = self.window(state[: at.shape[1]], lanes.tokens[at], lanes.begins[at[:-1]], known)
 
     def window(self, state: np.ndarray, tokens: np.ndarray, begins: np.ndarray, known: np.ndarray) -> np.ndarray:
         """One step from lanes of tokens (a column each), and the state after them.
@@ -245,11 +256,17 @@ class Trainer:
         used, firsts = np.unique(given[order], return_index=True)
         gradients[0] = np.add.reduceat(to_inputs.reshape(-1, 3 * HIDDEN)[order], firsts)
         self.steps += 1
+        rate = self.rate * min(1.0, self.steps / 20) / (1 - 0.9**self.steps)
         for n, (p, g, (m, v)) in enumerate(zip(model.parameters(), gradients, self.moments, strict=True)):
             rows = used if n == 0 else slice(None)
-            g = np.clip(g / known.sum(), -0.1, 0.1)
-            m[rows] = 0.9 * m[rows] + 0.1 * g
-            v[rows] = 0.99 * v[rows] + 0.01 * g**2
-            rate = self.rate * min(1.0, self.steps / 20)
-            p[rows] += rate * (m[rows] / (1 - 0.9**self.steps)) / (np.sqrt(v[rows] / (1 - 0.99**self.steps)) + 1e-6)
+            g *= 1 / known.sum()
+            np.clip(g, -0.1, 0.1, out=g)
+            m[rows] = mean = m[rows] + 0.1 * (g - m[rows])
+            g *= g
+            v[rows] = spread = v[rows] + 0.01 * (g - v[rows])
+            size = np.sqrt(spread * (1 / (1 - 0.99**self.steps)))
+            size += 1e-6
+            np.divide(mean, size, out=size)
+            size *= rate
+            p[rows] += size
         return state

@@ -2,6 +2,7 @@
 
 import os
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -10,8 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from salestrends.llm import language_model
 from salestrends.llm.contamination import find_passages
-from salestrends.llm.gru import HIDDEN, RARE_CLASSES, TRUNCATED, WORDS, GatedModel, Trainer
+from salestrends.llm.gru import CLASS_SIZE, HIDDEN, RARE_CLASSES, TRUNCATED, WORDS, GatedModel, Trainer
 from salestrends.llm.huffman import STRIDE, Code, code_lengths
 from salestrends.llm.labelled import fold_of
 from salestrends.llm.language_model import score_documents
@@ -174,6 +176,55 @@ def test_likelihood_learns_enough_from_few_texts(spark):
     assert found.score.mean() > -4
 
 
+@pytest.mark.parametrize("rows", [[], [(1, "only held out"), (1, "only held out"), (None, None)]])
+def test_likelihood_without_training_texts(spark, rows):
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = score_documents(docs, F.lit(False), new_run_dir(spark, "test")).collect()
+    assert len(found) == len(rows)
+    assert all(r.n_known == r.train_tokens == r.base_score == r.score == 0 and r.n_tokens in (1, 4) for r in found)
+
+
+def test_likelihood_of_odd_documents(spark, docs):
+    odd = docs.withColumns({"text": F.substring("text", 1, 3000), "n_tokens": F.lit("clash"), "row": F.lit(1), "part": F.lit(2)})
+    found = score_documents(odd, F.lit(True), new_run_dir(spark, "test")).collect()
+    want = [(repr(r.doc_id), len((r.text or "").split()) + 1) for r in odd.collect()]
+    assert sorted((repr(r.doc_id), r.n_tokens) for r in found) == sorted(want)
+    assert all(r.n_known == r.n_tokens and r.train_tokens == sum(n for _, n in want) for r in found)
+
+
+def test_passes_follow_from_the_number_of_words_alone():
+    assert [language_model.passes(n) for n in (0, 1, 200_000, 600_000, 10**12)] == [0, 120, 3, 1, 1]
+
+
+def test_scoring_a_long_text_takes_memory_in_proportion():
+    model = GatedModel.untrained(np.ones(WORDS + RARE_CLASSES))
+    texts = [np.ones(20_000, np.int16), *[np.ones(3, np.int16)] * 300]
+    tracemalloc.start()
+    scores = model.score(texts, 0)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [len(x) for x in scores] == [len(x) for x in texts] and peak < 25e6
+
+
+def test_gradients_agree_with_differences():
+    rng = np.random.default_rng(8)
+    model = GatedModel.untrained(np.ones(WORDS + RARE_CLASSES))
+    model.to_class[...], model.to_word[:2] = rng.normal(0, 0.3, model.to_class.shape), rng.normal(0, 0.3, model.to_word[:2].shape)
+    states, targets = rng.normal(size=(40, HIDDEN)), rng.integers(0, 2 * CLASS_SIZE, 40)
+    gradients = [np.zeros_like(states), *(np.zeros(p.shape) for p in model.parameters()[2:])]
+    model.log_probabilities(states, targets, gradients)
+    for array, gradient, place in [
+        (states, gradients[0], (3, 5)), (model.to_class, gradients[1], (4, 1)), (model.class_bias, gradients[2], (1,)),
+        (model.to_word, gradients[3], (1, 2, 3)), (model.word_bias, gradients[4], (0, 7)),
+    ]:
+        kept, sums = array[place], []
+        for moved in (kept + 0.01, kept - 0.01):
+            array[place] = moved
+            sums.append(model.log_probabilities(states, targets).sum(dtype="f8"))
+        array[place] = kept
+        assert (sums[0] - sums[1]) / 0.02 == pytest.approx(gradient[place], abs=0.02)
+
+
 def test_training_reads_whole_texts_with_one_state():
     class Watched(Trainer):
         def window(self, state, tokens, begins, known):
