@@ -42,7 +42,7 @@ SHARED_WORDS = 1 << 18
 COUNTED = 400_000
 BATCH_BYTES = 32 << 20
 # Turns of training, after each of which the tasks' weights are averaged; each takes its part of the documents.
-PARTS = 4
+PARTS = 2
 # Words to learn from: a smaller corpus is gone over again until it has given as many, but not more often than said.
 LEARNED_WORDS = 600_000
 MOST_PASSES = 120
