@@ -211,7 +211,9 @@ def test_change_message_text(spark):
 
 def test_tick_grid_rejects_bad_parameters():
     with pytest.raises(ValueError):
-        TickGrid(first="2025-06-03", last="2025-06-04", period_minutes=90)
+        TickGrid(first="2025-06-03", last="2025-06-04", period_minutes=30)
+    with pytest.raises(ValueError):
+        TickGrid(first="2025-06-03", last="2025-06-04", interval_minutes=90, pane_minutes=60)
     with pytest.raises(ValueError):
         TickGrid(first="2025-06-03", last="2025-06-04", interval_minutes=0)
     with pytest.raises(ValueError):
