@@ -57,10 +57,16 @@ def page_fields(release_pages: DataFrame) -> DataFrame:
 def latest_page_fields(release_pages: DataFrame, *wanted: str) -> DataFrame:
     """The ``wanted`` fields (all by default) of each URL's latest successful fetch.
 
-    Rows equal in (url, fetched_at) are copies, so ``max_by`` is exact.  Only
-    the wanted fields are extracted.
+    Only the wanted fields are extracted.
+    """
+    return latest_fields(page_fields(release_pages), *wanted)
+
+
+def latest_fields(fields: DataFrame, *wanted: str) -> DataFrame:
+    """The latest row of each URL among the fields of single fetches.
+
+    Rows equal in (url, fetched_at) are copies, so ``max_by`` is exact.
     """
-    fields = page_fields(release_pages)
     latest = F.max_by(F.struct(*(wanted or PAGE_FIELDS)), F.col("fetched_at"))
     return fields.groupBy("url").agg(latest.alias("p")).select("url", "p.*")
 
@@ -99,8 +105,12 @@ def drop_location_tags(latest: DataFrame, places: DataFrame, carry: tuple[str, .
 
 def page_attributes(release_pages: DataFrame, places: DataFrame) -> DataFrame:
     """``(url, genres, release_date, item_id, id_kind)`` per URL, places removed."""
-    latest = latest_page_fields(release_pages)
-    return drop_location_tags(latest, places, carry=("release_date", "item_id", "id_kind"))
+    return attributes_of(page_fields(release_pages), places)
+
+
+def attributes_of(fields: DataFrame, places: DataFrame) -> DataFrame:
+    """:func:`page_attributes` from fields that were extracted before."""
+    return drop_location_tags(latest_fields(fields), places, carry=("release_date", "item_id", "id_kind"))
 
 
 def genre_title_case_table(tags: DataFrame) -> DataFrame:

@@ -150,20 +150,20 @@ def drop_counts(parsed: DataFrame, enriched: DataFrame) -> DataFrame:
     return no_items.unionByName(other).unionByName(undated).groupBy("reason").agg(F.count(F.lit(1)).alias("events"))
 
 
-def clean_sales_counted(parsed: DataFrame, release_pages: DataFrame, places: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(clean sales, drop counts)`` from one pass over the feed and the pages.
+def clean_sales_counted(parsed: DataFrame, page_attrs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(clean sales, drop counts)`` from one pass over the feed and the pages' attributes.
 
     ``parsed`` is read more than once, so it should be checkpointed; the
     page-enriched sales are.
     """
-    enriched = feed.enrich_with_pages(backfilled_from(parsed), pages.page_attributes(release_pages, places)).checkpoint()
+    enriched = feed.enrich_with_pages(backfilled_from(parsed), page_attrs).checkpoint()
     return feed.clean_enriched(enriched), drop_counts(parsed, enriched)
 
 
 def clean_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean sales; the counts of dropped events are written next to the run."""
     t = _tables(spark, tables_dir)
-    clean, dropped = clean_sales_counted(parsed_feed(t).checkpoint(), t.release_pages, t.places)
+    clean, dropped = clean_sales_counted(parsed_feed(t).checkpoint(), pages.page_attributes(t.release_pages, t.places))
     dropped.write.mode("overwrite").parquet(f"{new_run_dir(spark, 'clean_sales')}/dropped")
     return clean
 
