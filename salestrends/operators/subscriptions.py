@@ -224,8 +224,12 @@ def updated_subscribers(out: DataFrame) -> DataFrame:
 
 def replaced_genre_pairs(out: DataFrame) -> DataFrame:
     """New genre pairs of existing subscribers whose genre set a save replaced."""
-    chosen = out.where(F.col("kept_identity") & F.col("genres_set"))
-    return chosen.select("subscriber_id", F.explode("final_genre_ids").alias("genre_id")).distinct()
+    return with_replaced_genres(out).select("subscriber_id", F.explode("final_genre_ids").alias("genre_id")).distinct()
+
+
+def with_replaced_genres(out: DataFrame) -> DataFrame:
+    """Outcomes of existing subscribers whose genre set a save replaced, be it by none."""
+    return out.where(F.col("kept_identity") & F.col("genres_set"))
 
 
 def unsubscribed(out: DataFrame, subscriber_genres: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from salestrends.operators import subscriptions as subs
 from salestrends.session import new_run_dir, use_utc
 from salestrends.sources import versioned
+from salestrends.sources.bucketed import BucketedTable
 from salestrends.sources.tables import Tables
 
 
@@ -64,13 +65,35 @@ def update_subscribers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return subs.updated_subscribers(request_outcomes(_tables(spark, tables_dir)))
 
 
-def replace_subscriber_genres_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return subs.replaced_genre_pairs(request_outcomes(_tables(spark, tables_dir)))
+def stored_table(spark: SparkSession, rows: DataFrame, store: str, name: str) -> BucketedTable:
+    """``rows`` as the first version of a table in ``store``, in buckets by subscriber."""
+    table = BucketedTable(spark, f"{store}/{name}", "subscriber_id")
+    table.create(rows)
+    return table
 
 
-def unsubscribe_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def replace_subscriber_genres_job(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """The new genre pairs; version 1 of ``subscriber_genre`` in ``store`` holds them instead of the old ones."""
     t = _tables(spark, tables_dir)
-    return subs.unsubscribed(request_outcomes(t), t.subscriber_genres)
+    outcome = request_outcomes(t).checkpoint()
+    pairs, chosen = subs.replaced_genre_pairs(outcome), subs.with_replaced_genres(outcome).select("subscriber_id")
+    table = stored_table(spark, t.subscriber_genres, store or new_run_dir(spark, "subscriber_genres"), "subscriber_genre")
+    table.change(
+        0, t.subscriber_genres, chosen, lambda rows: rows.join(chosen, "subscriber_id", "left_anti").unionByName(pairs)
+    )
+    return pairs
+
+
+def unsubscribe_job(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Removed subscribers; version 1 of both subscriber tables in ``store`` is without them."""
+    t = _tables(spark, tables_dir)
+    removed = subs.unsubscribed(request_outcomes(t), t.subscriber_genres).checkpoint()
+    store = store or new_run_dir(spark, "unsubscribe")
+    for name, rows in (("subscriber_genre", t.subscriber_genres), ("subscriber", t.subscribers)):
+        stored_table(spark, rows, store, name).change(
+            0, rows, removed, lambda own: own.join(removed, "subscriber_id", "left_anti")
+        )
+    return removed
 
 
 def apply_subscription_requests(

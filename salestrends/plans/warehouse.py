@@ -54,8 +54,11 @@ def warehouse_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-def constraint_violations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def constraint_violations_job(spark: SparkSession, tables_dir: str, rejects_dir: str | None = None) -> DataFrame:
+    """Offending rows with the rule they break, written to ``rejects_dir`` as a table of rejects and read back."""
     use_utc(spark)
     t = Tables(spark, tables_dir)
-    names = [*KEYED, *BRIDGES]
-    return constraint_violations({name: getattr(t, name) for name in names})
+    found = constraint_violations({name: getattr(t, name) for name in [*KEYED, *BRIDGES]})
+    path = rejects_dir or f"{new_run_dir(spark, 'constraint_violations')}/rejects"
+    found.write.parquet(path)
+    return spark.read.schema(found.schema).parquet(path)
