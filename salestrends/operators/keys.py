@@ -39,3 +39,22 @@ def assign_ids(rows: DataFrame, order: list[str], id_col: str, existing: DataFra
         .drop("_pid", "_local", "_offset")
         .checkpoint()
     )
+
+
+def rank_in_groups(rows: DataFrame, by: list[str], order: list[Column], rank_col: str) -> DataFrame:
+    """Add ``rank_col``, numbering the rows of each ``by`` group by ``order`` from 1.
+
+    A group may fill many tasks: rows are range-partitioned by group and order
+    and numbered within each partition; a group's later partitions go on from
+    the number of its rows in earlier ones.  ``by`` columns must not be null.
+    """
+    ranged = rows.repartitionByRange(*by, *order).withColumn("_pid", F.spark_partition_id()).checkpoint()
+    numbered = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid", *by).orderBy(*order)))
+    sizes = ranged.groupBy("_pid", *by).agg(F.count(F.lit(1)).alias("_n"))
+    # One row for each group and partition that holds some of it.
+    earlier = F.sum("_n").over(Window.partitionBy(*by).orderBy("_pid")) - F.col("_n")
+    return (
+        numbered.join(sizes.select("_pid", *by, earlier.alias("_offset")), ["_pid", *by])
+        .withColumn(rank_col, F.col("_offset") + F.col("_local"))
+        .drop("_pid", "_local", "_offset")
+    )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from salestrends.functions.money import amount, price_cents
 from salestrends.operators.aggregates import day_facts
+from salestrends.operators.keys import rank_in_groups
 from salestrends.operators.periods import in_range
 from salestrends.operators.star import release_artists, release_genre_names
 
@@ -97,9 +98,19 @@ def top_track_day(sale, releases, k=1):
 
 
 def leaderboard_rank(sale, releases, artists):
-    """Full per-day artist ranking by revenue, for charts."""
-    board = _board(artist_named(day_facts(sale, "release_id"), releases, artists), ["sale_day"], "revenue", None)
-    return board.select("sale_day", "name", "revenue", F.col("rank").cast("int"))
+    """Full per-day artist ranking by revenue, for charts; one day's artists may fill many tasks."""
+    named = artist_named(day_facts(sale, "release_id"), releases, artists)
+    scored = named.groupBy("sale_day", "name").agg(F.sum("cents").alias("cents"))
+    ranked = rank_in_groups(scored, ["sale_day"], [F.desc("cents"), F.asc("name")], "rank")
+    return ranked.select("sale_day", "name", amount("cents").alias("revenue"), F.col("rank").cast("int"))
+
+
+def top_genres_hour(sale, release_genres, genres, k=5):
+    """The ``k`` genres with most sales in each clock hour."""
+    hour = F.date_trunc("hour", F.col("sale_date")).alias("hour_start")
+    facts = sale.select(hour, "release_id").groupBy("hour_start", "release_id").agg(F.count(F.lit(1)).alias("units"))
+    board = _board(genre_named(facts, release_genres, genres), ["hour_start"], "units", k)
+    return board.select("hour_start", F.col("rank").cast("int"), "name", "units")
 
 
 def _range_facts(sale: DataFrame, start, end, key: str) -> DataFrame:

@@ -6,9 +6,13 @@ instant of the dashboard; callers pass their own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from salestrends.functions.money import price_cents
+from salestrends.functions.timeparams import check_range
 from salestrends.operators import aggregates, leaderboards, periods, star
 from salestrends.operators.aggregates import day_facts
 from salestrends.session import new_run_dir, use_utc
@@ -146,3 +150,48 @@ def units_by_hour_range_job(
     dashboard's sales-over-time series for a chosen date range."""
     t = _tables(spark, tables_dir)
     return aggregates.units_by_hour(t.sale.where(periods.in_range(F.col("sale_date"), start, end)))
+
+
+def top_genres_hour_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return leaderboards.top_genres_hour(t.sale, t.release_genres, t.genres)
+
+
+TRENDS_RANGE = ("2025-06-01", "2025-06-26")
+
+
+def trends_page_job(spark: SparkSession, tables_dir: str, start=TRENDS_RANGE[0], end=TRENDS_RANGE[1]) -> DataFrame:
+    """The rows of all charts of the trends page for whole days from ``start`` to ``end``.
+
+    The sales of the range are summed once by hour, release and country; every
+    chart but the release types is drawn from those sums.
+    """
+    t = _tables(spark, tables_dir)
+    first, last = check_range(start, end)
+    keys = [F.date_trunc("hour", F.col("sale_date")).alias("hour_start"), F.col("release_id"), F.col("country_id")]
+    sales = t.sale.where(periods.in_range(F.col("sale_date"), first, last))
+    sums = sales.select(*keys, price_cents("sale_price").alias("price")).groupBy("hour_start", "release_id", "country_id")
+    facts = sums.agg(F.count(F.lit(1)).alias("units"), F.sum("price").alias("cents")).checkpoint()
+    hours = facts.groupBy("hour_start").agg(F.sum("units").alias("units"))
+    types = aggregates.release_type_counts(t.releases)
+
+    def chart(name: str, rows: DataFrame, position: Column, label: Column, value: str) -> DataFrame:
+        return rows.select(
+            F.lit(name).alias("chart"), position.cast("int").alias("position"), label.alias("label"),
+            F.col(value).cast("decimal(38,2)").alias("value"),
+        )
+
+    boards = {
+        "top_artists": (leaderboards.artist_named(facts, t.releases, t.artists), "units"),
+        "top_genres": (leaderboards.genre_named(facts, t.release_genres, t.genres), "revenue"),
+        "top_countries": (leaderboards.country_named(facts, t.countries), "revenue"),
+    }
+    charts = [
+        chart(name, leaderboards.top_overall(named, metric=metric), F.col("rank"), F.col("name"), metric)
+        for name, (named, metric) in boards.items()
+    ]
+    # These windows hold one row for each hour of the range, and one for each type.
+    clock = F.date_format("hour_start", "yyyy-MM-dd HH:mm")
+    charts.append(chart("sales_per_hour", hours, F.row_number().over(Window.orderBy("hour_start")), clock, "units"))
+    charts.append(chart("release_types", types, F.row_number().over(Window.orderBy("type_name")), F.col("type_name"), "releases"))
+    return reduce(DataFrame.unionByName, charts)
