@@ -2,7 +2,8 @@
 
 Events keep their 0-based position in the file (``event_index``) and items
 theirs (``item_index``); ``(file_name, event_index)`` identifies a sale
-through every later step.  All steps are narrow except the page join.
+through every later step, with ``item_index`` where whole carts are read.
+All steps are narrow except the page join.
 """
 
 from __future__ import annotations
@@ -16,6 +17,12 @@ from salestrends.functions.text import normalize_url
 
 ITEM_FIELDS = ("item_type", "item_description", "album_title", "artist_name", "country", "amount_paid_usd", "url")
 SOLD_TYPES = ("a", "t")
+SALE_KEYS = ("file_name", "event_index", "item_index")
+
+
+def sale_keys(sales: DataFrame) -> list[str]:
+    """The columns that identify a sale: its file and event, and its item if whole carts were read."""
+    return [key for key in SALE_KEYS if key in sales.columns]
 
 
 def feed_events(ok_feed: DataFrame) -> DataFrame:
@@ -37,6 +44,23 @@ def feed_first_item(ok_feed: DataFrame) -> DataFrame:
     )
 
 
+def feed_cart_items(ok_feed: DataFrame) -> DataFrame:
+    """Every item of every event in the columns of :func:`feed_first_item`, with its ``item_index``.
+
+    An item takes the time of its event, as a first item does.
+    """
+    items = feed_events(ok_feed).select(
+        "file_name", "event_index", F.col("event.utc_date").alias("sold_at"), F.posexplode("event.items").alias("item_index", "item")
+    )
+    return items.select(
+        "file_name",
+        "event_index",
+        F.col("item_index").cast("int"),
+        epoch_to_timestamp(F.col("sold_at")).alias("utc_date"),
+        *[F.col("item")[f].alias(f) for f in ITEM_FIELDS],
+    )
+
+
 def feed_all_items(ok_feed: DataFrame) -> DataFrame:
     """Every item of every event, with event and item positions."""
     items = feed_events(ok_feed).select(
@@ -51,9 +75,9 @@ def feed_all_items(ok_feed: DataFrame) -> DataFrame:
     )
 
 
-def album_track_filter(first_items: DataFrame) -> DataFrame:
-    """Keep events whose first item is exactly ``a`` (album) or ``t`` (track)."""
-    return first_items.where(F.col("item_type").isin(*SOLD_TYPES))
+def album_track_filter(items: DataFrame) -> DataFrame:
+    """Keep items, of one per event or of whole carts, whose type is exactly ``a`` (album) or ``t`` (track)."""
+    return items.where(F.col("item_type").isin(*SOLD_TYPES))
 
 
 def release_type_decode(code: Column) -> Column:
@@ -65,8 +89,7 @@ def sale_projection(kept: DataFrame) -> DataFrame:
     """The sale record: type code, release name, album title, artist, country,
     price, URL and the event time."""
     return kept.select(
-        "file_name",
-        "event_index",
+        *sale_keys(kept),
         F.col("item_type").alias("release_type"),
         F.col("item_description").alias("release_name"),
         "album_title",
@@ -99,8 +122,7 @@ def clean_sales(backfilled: DataFrame, page_attrs: DataFrame) -> DataFrame:
 def clean_enriched(enriched: DataFrame) -> DataFrame:
     """Drop undated sales of :func:`enrich_with_pages` output and shape the record."""
     return enriched.where(F.col("release_date").isNotNull()).select(
-        "file_name",
-        "event_index",
+        *sale_keys(enriched),
         release_type_decode(F.col("release_type")).alias("release_type"),
         "release_name",
         "album_title",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from salestrends.functions.money import price_cents
 from salestrends.functions.timeparams import check_range
-from salestrends.operators import aggregates, leaderboards, periods, star
+from salestrends.operators import aggregates, leaderboards, periods, star, trends
 from salestrends.operators.aggregates import day_facts
 from salestrends.session import new_run_dir, use_utc
 from salestrends.sources.tables import Tables
@@ -157,6 +157,16 @@ def top_genres_hour_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return leaderboards.top_genres_hour(t.sale, t.release_genres, t.genres)
 
 
+def genre_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return trends.genre_forecast(trends.release_units(t.sale).checkpoint(), t.release_genres, t.genres)
+
+
+def rising_artists_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return trends.rising_artists(trends.release_units(t.sale).checkpoint(), t.releases, t.artists)
+
+
 TRENDS_RANGE = ("2025-06-01", "2025-06-26")
 
 

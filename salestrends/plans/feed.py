@@ -22,8 +22,14 @@ def parsed_feed(t: Tables) -> DataFrame:
     return feed_source.parse_feed(t.feed_snapshots)
 
 
-def backfilled_from(parsed: DataFrame) -> DataFrame:
-    kept = feed.album_track_filter(feed.feed_first_item(feed_source.ok_files(parsed)))
+def sold_items(parsed: DataFrame, whole_carts: bool) -> DataFrame:
+    """The items that may become sales: every item of a cart, or the first one only."""
+    usable = feed_source.ok_files(parsed)
+    return feed.feed_cart_items(usable) if whole_carts else feed.feed_first_item(usable)
+
+
+def backfilled_from(parsed: DataFrame, whole_carts: bool = False) -> DataFrame:
+    kept = feed.album_track_filter(sold_items(parsed, whole_carts))
     return feed.album_title_backfill(feed.sale_projection(kept))
 
 
@@ -131,9 +137,11 @@ def page_enrichment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enriched.select("file_name", "event_index", "full_url", "genres", "release_date")
 
 
-def drop_counts(parsed: DataFrame, enriched: DataFrame) -> DataFrame:
+def drop_counts(parsed: DataFrame, enriched: DataFrame, whole_carts: bool = False) -> DataFrame:
     """Events lost on the way to clean sales, by reason: ``(reason, events)``.
 
+    With ``whole_carts`` every item that is lost counts.
+
     Reasons: ``no_items`` (an event of a usable file without items),
     ``not_album_or_track`` (first item of another type) and
     ``no_release_date`` (no page, or no date on it).  ``enriched`` is the
@@ -142,22 +150,21 @@ def drop_counts(parsed: DataFrame, enriched: DataFrame) -> DataFrame:
     """
     events = feed.feed_events(feed_source.ok_files(parsed))
     no_items = events.where(F.coalesce(F.size("event.items"), F.lit(0)) <= 0).select(F.lit("no_items").alias("reason"))
-    first = feed.feed_first_item(feed_source.ok_files(parsed))
-    other = first.where(~F.coalesce(F.col("item_type").isin(*feed.SOLD_TYPES), F.lit(False))).select(
+    other = sold_items(parsed, whole_carts).where(~F.coalesce(F.col("item_type").isin(*feed.SOLD_TYPES), F.lit(False))).select(
         F.lit("not_album_or_track").alias("reason")
     )
     undated = enriched.where(F.col("release_date").isNull()).select(F.lit("no_release_date").alias("reason"))
     return no_items.unionByName(other).unionByName(undated).groupBy("reason").agg(F.count(F.lit(1)).alias("events"))
 
 
-def clean_sales_counted(parsed: DataFrame, page_attrs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def clean_sales_counted(parsed: DataFrame, page_attrs: DataFrame, whole_carts: bool = False) -> tuple[DataFrame, DataFrame]:
     """``(clean sales, drop counts)`` from one pass over the feed and the pages' attributes.
 
     ``parsed`` is read more than once, so it should be checkpointed; the
     page-enriched sales are.
     """
-    enriched = feed.enrich_with_pages(backfilled_from(parsed), page_attrs).checkpoint()
-    return feed.clean_enriched(enriched), drop_counts(parsed, enriched)
+    enriched = feed.enrich_with_pages(backfilled_from(parsed, whole_carts), page_attrs).checkpoint()
+    return feed.clean_enriched(enriched), drop_counts(parsed, enriched, whole_carts)
 
 
 def clean_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:

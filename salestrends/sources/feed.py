@@ -67,6 +67,12 @@ def parse_feed(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def dated_by_arrival(parsed: DataFrame) -> DataFrame:
+    """Parsed files whose events all happened when their file landed, whatever time they give."""
+    arrived = F.col("landed_at").cast("decimal(20,6)")
+    return parsed.withColumn("events", F.transform("events", lambda event: event.withField("utc_date", arrived)))
+
+
 def feed_scan(parsed: DataFrame) -> DataFrame:
     """The per-file verdict of :func:`parse_feed`, without the events."""
     return parsed.select("file_name", "status", "reason", "start_date", "end_date", "n_events")
