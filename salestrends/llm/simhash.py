@@ -7,7 +7,9 @@ link: cut into two blocks more than bits may differ, two fingerprints that
 link agree in at least two whole blocks.  Each shard builds a BK-tree of its
 members and looks each of them up along the edges that the radius allows.
 The shards reach the tasks by shuffle, not through the driver, so neither
-side has a size limit.  A shard passes on only the links that hold its groups
+side has a size limit; a shard with very many members, as a template with
+changing words makes, is cut into parts, and each two parts are searched in
+a shard of their own.  A shard passes on only the links that hold its groups
 together, at most one for each member.
 """
 
@@ -31,6 +33,8 @@ BITS = 64
 HASH_SEED = 42
 # Hashes whose bits are counted at once, to bound the memory of a long text.
 CHUNK = 1 << 16
+# Fingerprints that one tree takes, to bound the time and memory of a task.
+SHARD_ROWS = 1 << 15
 
 
 def fingerprint(raw: bytes, shingle_words: int) -> int:
@@ -135,6 +139,36 @@ def shard_numbers(value: Column, max_distance: int) -> list[Column]:
     ]
 
 
+def split_crowded(shards: DataFrame, shard_rows: int) -> DataFrame:
+    """``shards`` (``shard``, ``fingerprint``) with those of over ``shard_rows`` members cut into smaller ones.
+
+    The members are dealt into parts by hash, and each two parts become a
+    shard of about ``shard_rows``, so any two members still meet in one.
+    """
+    sizes = shards.groupBy("shard").agg(F.count(F.lit(1)).alias("members"))
+    parts = F.ceil(2 * F.col("members") / shard_rows)
+    crowded = sizes.where(F.col("members") > shard_rows).select("shard", parts.alias("parts"))
+    own = F.pmod(F.xxhash64("fingerprint"), F.col("parts"))
+    others = F.filter(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1), lambda part: part != own)
+    pairs = F.transform(
+        others, lambda part: F.shiftrightunsigned(F.xxhash64("shard", F.least(own, part), F.greatest(own, part)), 1)
+    )
+    return shards.join(crowded, "shard", "left").select(
+        F.explode(F.when(F.col("parts").isNull(), F.array("shard")).otherwise(pairs)).alias("shard"), "fingerprint"
+    )
+
+
+def fingerprint_links(nodes: DataFrame, max_distance: int, shard_rows: int = SHARD_ROWS) -> DataFrame:
+    """Links (``a``, ``b``) that join the distinct ``fingerprint`` values of ``nodes`` as all links within the distance do."""
+    numbers = F.array(*shard_numbers(F.col("fingerprint"), max_distance))
+    shards = split_crowded(nodes.select(F.explode(numbers).alias("shard"), "fingerprint"), shard_rows)
+    return (
+        shards.repartition("shard")
+        .sortWithinPartitions("shard")
+        .mapInArrow(lambda batches: shard_links(batches, max_distance), "a bigint, b bigint")
+    )
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Every row's ``doc_id``, ``fingerprint`` and ``component_id``.
 
@@ -147,13 +181,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int, max_distance: int) -> D
     work_root(docs.sparkSession)
     marked = fingerprints(docs, shingle_words).checkpoint()
     nodes = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
-    shards = nodes.select(F.explode(F.array(*shard_numbers(F.col("fingerprint"), max_distance))).alias("shard"), "fingerprint")
-    links = (
-        shards.repartition("shard")
-        .sortWithinPartitions("shard")
-        .mapInArrow(lambda batches: shard_links(batches, max_distance), "a bigint, b bigint")
-    )
-    roots = connected_components(links).withColumnRenamed("node", "fingerprint")
+    roots = connected_components(fingerprint_links(nodes, max_distance)).withColumnRenamed("node", "fingerprint")
     placed = nodes.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     named = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
     members = placed.join(named, "root").select("fingerprint", "component_id")
