@@ -10,6 +10,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -25,6 +26,8 @@ TRUNCATED = 32
 CHUNK = 2048
 LANES = 512
 ABSENT = -30.0
+# Sums of exponentials of numbers within this distance of zero stay within single precision.
+SAFE = 60.0
 
 
 def class_of(tokens: np.ndarray) -> np.ndarray:
@@ -36,10 +39,6 @@ def log_share(counts: np.ndarray, total: np.ndarray) -> np.ndarray:
     return np.where(counts > 0, np.log(np.maximum(counts, 1) / np.maximum(total, 1)), ABSENT).astype("f4")
 
 
-def sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * x)
-
-
 @dataclass
 class GatedModel:
     """Gate inputs by token, recurrent weights, and both levels of the output layer."""
@@ -69,13 +68,44 @@ class GatedModel:
     def parameters(self) -> list[np.ndarray]:
         return [self.inputs, self.recurrent, self.to_class, self.class_bias, self.to_word, self.word_bias]
 
-    def step(self, state: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, tuple]:
+    def step(self, state: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The next state of every lane after its token."""
-        given, kept = self.inputs[tokens], state @ self.recurrent
-        gates = sigmoid(given[:, : 2 * HIDDEN] + kept[:, : 2 * HIDDEN])
-        reset, hold = gates[:, :HIDDEN], gates[:, HIDDEN:]
-        new = np.tanh(given[:, 2 * HIDDEN :] + reset * kept[:, 2 * HIDDEN :])
-        return new + hold * (state - new), (state, reset, hold, new, kept[:, 2 * HIDDEN :])
+        states, memory = self.run(state, tokens[None], np.zeros((1, len(tokens)), bool))
+        return states[0], memory[0]
+
+    def run(self, state: np.ndarray, tokens: np.ndarray, begins: np.ndarray, kept: bool = True) -> tuple[np.ndarray, np.ndarray]:
+        """The states of all lanes after each of their tokens (a row for each step).
+
+        A state is cleared before a token where ``begins`` is true.  With
+        ``kept``, the second value has for each step what gradients need: reset
+        and hold gates, what the new content takes from the state before, the new
+        content, and the state before.
+        """
+        steps, lanes = tokens.shape
+        states = np.empty((steps, lanes, HIDDEN), "f4")
+        memory = np.empty((steps if kept else 1, 5, lanes, HIDDEN), "f4")
+        recurrent = np.ascontiguousarray(self.recurrent.reshape(HIDDEN, 3, HIDDEN).swapaxes(0, 1))
+        inputs, places = self.inputs.reshape(-1, HIDDEN), 3 * tokens[:, None].astype(np.int64) + np.arange(3)[:, None]
+        for at in range(steps):
+            own = memory[at % len(memory)]
+            gates, (reset, hold, from_state, new, before) = own[:2], own
+            given = inputs.take(places[at], axis=0)
+            before[...] = state
+            before[begins[at]] = 0
+            np.matmul(before, recurrent, out=own[:3])
+            # The logistic function, by way of tanh.
+            gates += given[:2]
+            gates *= 0.5
+            np.tanh(gates, out=gates)
+            gates *= 0.5
+            gates += 0.5
+            np.multiply(reset, from_state, out=new)
+            new += given[2]
+            np.tanh(new, out=new)
+            state = np.subtract(before, new, out=states[at])
+            state *= hold
+            state += new
+        return states, memory
 
     def log_probabilities(self, states: np.ndarray, targets: np.ndarray, gradients: list[np.ndarray] | None = None) -> np.ndarray:
         """Natural log probability of each target after its state.
@@ -83,29 +113,47 @@ class GatedModel:
         With ``gradients`` (one for the states and one for each parameter of the
         output layer), adds those of the targets' total to them.
         """
-        classes, found = class_of(targets), np.empty(len(targets), "f4")
+        found = np.empty(len(targets), "f4")
+        # In order of the targets, each class of words is a run of rows.
+        order = np.argsort(targets, kind="stable")
         for first in range(0, len(targets), CHUNK):
-            rows = slice(first, first + CHUNK)
-            logits = states[rows] @ self.to_class
+            rows = order[first : first + CHUNK]
+            own, chosen = states[rows], targets[rows]
+            classes = class_of(chosen)
+            logits = own @ self.to_class
             logits += self.class_bias
-            found[rows] = _log_softmax(logits, classes[rows])
+            found[rows], sums = _log_softmax(logits, classes)
             if gradients:
-                _less_expected(logits, classes[rows])
-                gradients[0][rows] = logits @ self.to_class.T
-                gradients[1] += states[rows].T @ logits
-                gradients[2] += logits.sum(axis=0)
-        order = np.argsort(classes, kind="stable")
-        edges = np.searchsorted(classes[order], np.arange(WORDS // CLASS_SIZE + 1))
-        for own in np.flatnonzero(np.diff(edges)):
-            rows = order[edges[own] : edges[own + 1]]
-            logits = states[rows] @ self.to_word[own] + self.word_bias[own]
-            within = targets[rows] % CLASS_SIZE
-            found[rows] += _log_softmax(logits, within)
+                scale = _less_expected(logits, classes, sums)
+                to_states = logits @ self.to_class.T
+                to_states *= scale[:, None]
+                gradients[1] += (logits.T @ (own * scale[:, None])).T
+                gradients[2] += scale @ logits
+            edges = np.searchsorted(chosen, np.arange(0, WORDS + 1, CLASS_SIZE)).tolist()
+            runs = [(n, slice(*edge)) for n, edge in enumerate(pairwise(edges)) if edge[0] < edge[1]]
+            if runs:
+                words = slice(edges[-1])
+                within, logits = chosen[words] % CLASS_SIZE, np.empty((edges[-1], CLASS_SIZE), "f4")
+                for n, run in runs:
+                    np.matmul(own[run], self.to_word[n], out=logits[run])
+                logits += self.word_bias[classes[words]]
+                more, sums = _log_softmax(logits, within)
+                found[rows[words]] += more
+                if gradients:
+                    scale = _less_expected(logits, within, sums)
+                    # The last column is for the bias.
+                    scaled = np.column_stack([own[words] * scale[:, None], scale])
+                    more, to_words = np.empty((edges[-1], HIDDEN), "f4"), np.empty((len(runs), HIDDEN + 1, CLASS_SIZE), "f4")
+                    for (n, run), to_word in zip(runs, to_words, strict=True):
+                        np.matmul(logits[run], self.to_word[n].T, out=more[run])
+                        np.matmul(scaled[run].T, logits[run], out=to_word)
+                    more *= scale[:, None]
+                    to_states[words] += more
+                    own_classes = [n for n, _ in runs]
+                    gradients[3][own_classes] += to_words[:, :-1]
+                    gradients[4][own_classes] += to_words[:, -1]
             if gradients:
-                _less_expected(logits, within)
-                gradients[0][rows] += logits @ self.to_word[own].T
-                gradients[3][own] += states[rows].T @ logits
-                gradients[4][own] += logits.sum(axis=0)
+                gradients[0][rows] = to_states
         return found
 
     def score(self, texts: list[np.ndarray], end: int) -> list[np.ndarray]:
@@ -120,11 +168,9 @@ class GatedModel:
         state = np.zeros((len(lanes.lengths), HIDDEN), "f4")
         for at, known in lanes.windows(WINDOW):
             state = state[: at.shape[1]]
-            states = np.empty((len(at) - 1, *state.shape), "f4")
-            for n in range(len(at) - 1):
-                # The token before a text is the end of the text before it.
-                state, _ = self.step(state * ~lanes.begins[at[n], None], lanes.tokens[at[n]])
-                states[n] = state
+            # The token before a text is the end of the text before it.
+            states, _ = self.run(state, lanes.tokens[at[:-1]], lanes.begins[at[:-1]], kept=False)
+            state = states[-1]
             places = at[1:][known]
             found[places] = self.log_probabilities(states[known], lanes.tokens[places])
         return [found[start : start + len(text)] for text, start in zip(texts, lanes.starts, strict=True)]
@@ -135,18 +181,38 @@ def row_sums(x: np.ndarray) -> np.ndarray:
     return x @ np.ones(x.shape[1], x.dtype)
 
 
-def _log_softmax(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """Of each row's chosen entry; leaves numbers in proportion to the softmax in ``logits``."""
-    logits -= logits.max(axis=1)[:, None]
+def _log_softmax(logits: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of each row's chosen entry; leaves numbers in proportion to the softmax in ``logits``, and gives their sums."""
+    # Only large numbers need each row's greatest taken off before they are raised.
+    if not -SAFE < logits.min() <= logits.max() < SAFE:
+        logits -= logits.max(axis=1)[:, None]
     picked = logits[np.arange(len(chosen)), chosen]
     np.exp(logits, out=logits)
-    return picked - np.log(row_sums(logits))
+    sums = row_sums(logits)
+    return picked - np.log(sums), sums
+
 
+def _less_expected(softmax: np.ndarray, chosen: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """Turn what ``_log_softmax`` left into the gradient of the chosen entries' log probability, but for each row's factor."""
+    softmax[np.arange(len(chosen)), chosen] -= sums
+    return -1 / sums
 
-def _less_expected(softmax: np.ndarray, chosen: np.ndarray) -> None:
-    """Turn what ``_log_softmax`` left into the gradient of the chosen entries' log probability."""
-    softmax *= (-1 / row_sums(softmax))[:, None]
-    softmax[np.arange(len(chosen)), chosen] += 1
+
+def sums_by_token(rows: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each distinct token, and the sum of its rows; ``rows`` is used up.
+
+    Rows of a token are added in pairs, then pairs of pairs, and so on.
+    """
+    order = np.argsort(tokens, kind="stable")
+    firsts = np.flatnonzero(np.diff(tokens[order], prepend=-1))
+    sizes = np.diff(firsts, append=len(order))
+    place, apart = np.arange(len(order)) - np.repeat(firsts, sizes), 1
+    while apart < sizes.max():
+        later = np.flatnonzero(place & (2 * apart - 1) == apart)
+        rows[order[later - apart]] += rows[order[later]]
+        apart *= 2
+    used = order[firsts]
+    return tokens[used], rows[used]
 
 
 def pack_lanes(lengths: list[int], lanes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -228,45 +294,54 @@ class Trainer:
         ``begins`` marks the tokens before which the state is cleared, ``known``
         the places after the first that hold a token to predict.
         """
-        model, steps = self.model, len(tokens) - 1
-        states, memory = np.empty((steps, *state.shape), "f4"), []
-        for at in range(steps):
-            state, kept = model.step(state * ~begins[at, :, None], tokens[at])
-            states[at] = state
-            memory.append(kept)
-        gradients = [np.zeros_like(p) for p in model.parameters()]
-        to_states = np.zeros_like(states)
+        model = self.model
+        states, memory = model.run(state, tokens[:-1], begins)
+        gradients = [None, None, *(np.zeros_like(p) for p in model.parameters()[2:])]
         part = np.zeros((int(known.sum()), HIDDEN), "f4")
         model.log_probabilities(states[known], tokens[1:][known], [part, *gradients[2:]])
+        to_states = np.zeros_like(states)
         to_states[known] = part
+        reset, hold, from_state, new, before = memory.swapaxes(0, 1)
+        # What a change of the state after a step does to its three gates' sums, and to the new content's own.
+        to_new = (1 - hold) * (1 - new * new)
+        to_kept = np.empty((*tokens[:-1].shape, 3, HIDDEN), "f4")
+        np.multiply(to_new, reset, out=to_kept[:, :, 2])
+        np.multiply(to_kept[:, :, 2], from_state * (1 - reset), out=to_kept[:, :, 0])
+        np.multiply(before - new, hold * (1 - hold), out=to_kept[:, :, 1])
+        recurrent = np.ascontiguousarray(model.recurrent.T)
         back = np.zeros_like(state)
-        to_inputs = np.empty((steps, state.shape[0], 3 * HIDDEN), "f4")
-        for at in reversed(range(steps)):
-            before, reset, hold, new, kept = memory[at]
-            back = back + to_states[at]
-            to_new = back * (1 - hold) * (1 - new**2)
-            to_hold = back * (before - new) * hold * (1 - hold)
-            to_reset = to_new * kept * reset * (1 - reset)
-            np.concatenate([to_reset, to_hold, to_new], axis=1, out=to_inputs[at])
-            to_kept = np.concatenate([to_reset, to_hold, to_new * reset], axis=1)
-            gradients[1] += before.T @ to_kept
-            back = (back * hold + to_kept @ model.recurrent.T) * ~begins[at, :, None]
-        given = tokens[:-1].ravel()
-        order = np.argsort(given, kind="stable")
-        used, firsts = np.unique(given[order], return_index=True)
-        gradients[0] = np.add.reduceat(to_inputs.reshape(-1, 3 * HIDDEN)[order], firsts)
+        for at in reversed(range(len(states))):
+            own = to_states[at]
+            own += back
+            to_kept[at] *= own[:, None]
+            back = to_kept[at].reshape(-1, 3 * HIDDEN) @ recurrent
+            back += own * hold[at]
+            back[begins[at]] = 0
+        gradients[1] = (to_kept.reshape(-1, 3 * HIDDEN).T @ before.reshape(-1, HIDDEN)).T
+        np.multiply(to_states, to_new, out=to_kept[:, :, 2])
+        used, gradients[0] = sums_by_token(to_kept.reshape(-1, 3 * HIDDEN), tokens[:-1].ravel())
         self.steps += 1
         rate = self.rate * min(1.0, self.steps / 20) / (1 - 0.9**self.steps)
         for n, (p, g, (m, v)) in enumerate(zip(model.parameters(), gradients, self.moments, strict=True)):
-            rows = used if n == 0 else slice(None)
-            g *= 1 / known.sum()
-            np.clip(g, -0.1, 0.1, out=g)
-            m[rows] = mean = m[rows] + 0.1 * (g - m[rows])
+            mean, spread = (m[used], v[used]) if n == 0 else (m, v)
+            g *= 1 / len(part)
+            np.minimum(g, 0.1, out=g)
+            np.maximum(g, -0.1, out=g)
+            change = g - mean
+            change *= 0.1
+            mean += change
             g *= g
-            v[rows] = spread = v[rows] + 0.01 * (g - v[rows])
-            size = np.sqrt(spread * (1 / (1 - 0.99**self.steps)))
+            g -= spread
+            g *= 0.01
+            spread += g
+            size = np.multiply(spread, 1 / (1 - 0.99**self.steps), out=g)
+            np.sqrt(size, out=size)
             size += 1e-6
             np.divide(mean, size, out=size)
             size *= rate
-            p[rows] += size
-        return state
+            if n == 0:
+                m[used], v[used] = mean, spread
+                p[used] += size
+            else:
+                p += size
+        return states[-1]

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from salestrends.llm import language_model
 from salestrends.llm.contamination import find_passages
-from salestrends.llm.gru import CLASS_SIZE, HIDDEN, RARE_CLASSES, TRUNCATED, WORDS, GatedModel, Trainer
+from salestrends.llm.gru import CLASS_SIZE, HIDDEN, RARE_CLASSES, TRUNCATED, WORDS, GatedModel, Trainer, sums_by_token
 from salestrends.llm.huffman import STRIDE, Code, code_lengths
 from salestrends.llm.labelled import fold_of
 from salestrends.llm.language_model import score_documents
@@ -225,6 +225,26 @@ def test_gradients_agree_with_differences():
         assert (sums[0] - sums[1]) / 0.02 == pytest.approx(gradient[place], abs=0.02)
 
 
+def test_rows_are_summed_by_token():
+    rng = np.random.default_rng(9)
+    for tokens in (np.zeros(37, np.int16), np.arange(5)[::-1], rng.zipf(1.3, 900).clip(max=300).astype(np.int16)):
+        rows, want = rng.normal(size=(len(tokens), 6)), np.zeros((301, 6))
+        np.add.at(want, tokens, rows)
+        used, sums = sums_by_token(rows, tokens)
+        assert used.tolist() == sorted(set(tokens.tolist())) and np.allclose(sums, want[used])
+
+
+@pytest.mark.parametrize("moved", [-500, 0, 500])
+def test_probabilities_do_not_change_with_a_shift_of_all_logits(moved):
+    rng = np.random.default_rng(10)
+    model = GatedModel.untrained(rng.integers(1, 100, WORDS + RARE_CLASSES))
+    states, targets = rng.normal(size=(50, HIDDEN)).astype("f4"), rng.integers(0, WORDS + RARE_CLASSES, 50)
+    want = model.log_probabilities(states, targets)
+    model.class_bias += moved
+    model.word_bias += moved
+    assert np.allclose(model.log_probabilities(states, targets), want, atol=1e-3)
+
+
 def test_training_reads_whole_texts_with_one_state():
     class Watched(Trainer):
         def window(self, state, tokens, begins, known):
